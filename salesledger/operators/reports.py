@@ -71,9 +71,16 @@ def _valid_money(raw: Column) -> Column:
 
 # Per-position specs of the report columns, as constant arrays the field
 # checks index into.
-_NAMES = F.array(*[F.lit(name) for name, _, _ in REPORT_COLUMNS])
-_KINDS = F.array(*[F.lit(kind) for _, kind, _ in REPORT_COLUMNS])
-_WIDTHS = F.array(*[F.lit(width or 0) for _, _, width in REPORT_COLUMNS])
+def _names() -> Column:
+    return F.array(*[F.lit(name) for name, _, _ in REPORT_COLUMNS])
+
+
+def _kinds() -> Column:
+    return F.array(*[F.lit(kind) for _, kind, _ in REPORT_COLUMNS])
+
+
+def _widths() -> Column:
+    return F.array(*[F.lit(width or 0) for _, _, width in REPORT_COLUMNS])
 
 
 def _bad_field(raw: Column, kind: Column, width: Column) -> Column:
@@ -95,7 +102,7 @@ def is_broken(fields: Column, layout: Column) -> Column:
     """
     n = C.layout_field_count(layout)
     flags = F.transform(
-        fields, lambda raw, i: _bad_field(raw, F.get(_KINDS, i), F.get(_WIDTHS, i))
+        fields, lambda raw, i: _bad_field(raw, F.get(_kinds(), i), F.get(_widths(), i))
     )
     return F.coalesce((F.size(fields) != n) | F.array_contains(flags, True), F.lit(False))
 
@@ -109,11 +116,11 @@ def violations_column(fields: Column, layout: Column) -> Column:
     count = F.size(fields)
 
     def check(raw: Column, i: Column) -> Column:
-        kind = F.get(_KINDS, i)
+        kind = F.get(_kinds(), i)
         return F.when(
-            _bad_field(raw, kind, F.get(_WIDTHS, i)),
+            _bad_field(raw, kind, F.get(_widths(), i)),
             F.struct(
-                F.get(_NAMES, i).alias("column"), raw.alias("value"), _reason(kind).alias("reason")
+                F.get(_names(), i).alias("column"), raw.alias("value"), _reason(kind).alias("reason")
             ),
         )
 
