@@ -46,3 +46,16 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EXCHANGE_RATES).select("currency", "timestamp", "rate")
+
+
+def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for a table: its folder, or a glob naming its one file."""
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    # A file stream watches a folder or glob; a one-character class keeps the
+    # glob to exactly this file.
+    return path[:-1] + "[" + path[-1] + "]"
