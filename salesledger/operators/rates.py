@@ -159,22 +159,33 @@ def daily_rate_calendar(rates: DataFrame) -> DataFrame:
 
 
 def join_as_of(sales: DataFrame, rates: DataFrame, calendar_bound: int | None = None) -> DataFrame:
-    """Attach one rate per line: the calendar rate of its currency and sale date (NULL if none)."""
-    cal = daily_rate_calendar(rates).select(
+    """Attach one rate per line: the latest non-NULL rate on or before its sale date.
+
+    Dates inside a currency's calendar read it directly; dates after its last
+    rate day take the rate of that last day; earlier dates and currencies
+    without quotes get NULL.
+    """
+    calendar = daily_rate_calendar(rates)
+    cal = calendar.select(
         F.col("currency").alias("_c_currency"),
         F.col("day").alias("_c_day"),
         F.col("rate").alias("effective_rate"),
     )
+    ends = calendar.groupBy(F.col("currency").alias("_e_currency")).agg(F.max("day").alias("_e_day"))
     if calendar_bound is None:
         calendar_bound = feed_bounds(rates)[1]
     # The calendar has at most one row per currency and day of the feed's span.
     cal = broadcast_if_small(cal, bound=calendar_bound)
-    joined = sales.join(
+    ends = broadcast_if_small(ends, bound=calendar_bound)
+    clamped = sales.join(ends, sales["customer_currency"] == ends["_e_currency"], "left").withColumn(
+        "_lookup", F.when(F.col("sale_date").isNotNull(), F.least("sale_date", "_e_day"))
+    )
+    joined = clamped.join(
         cal,
-        (sales["customer_currency"] == cal["_c_currency"]) & (sales["sale_date"] == cal["_c_day"]),
+        (clamped["customer_currency"] == cal["_c_currency"]) & (clamped["_lookup"] == cal["_c_day"]),
         "left",
     )
-    return joined.drop("_c_currency", "_c_day")
+    return joined.drop("_c_currency", "_c_day", "_e_currency", "_e_day", "_lookup")
 
 
 def rate_gaps(rates: DataFrame) -> DataFrame:
