@@ -30,8 +30,6 @@ PRODUCT_TYPE_LABELS: tuple[tuple[str, str], ...] = (
 )
 UNKNOWN_LABEL = "Unknown"
 
-# Report file names: S_D_<vendor>_<yyyyMMdd>.txt.gz or S_D_<vendor>_<yyyy-MM-dd>.txt.gz
-_NAME_PATTERN = r"(?:^|/)S_D_([^/]+)_([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\.txt\.gz$"
 _DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 SECONDS_PER_DAY = 86400
 
@@ -96,16 +94,23 @@ def eur_amount(units: str | Column, price: str | Column, rate: str | Column) ->
     ).otherwise(amount)
 
 
-def file_vendor(path: str | Column) -> Column:
-    """Vendor number in a report file name, NULL when the name has another shape."""
-    v = F.regexp_extract(col(path), _NAME_PATTERN, 1)
-    return F.when(v != F.lit(""), v)
+def _report_name(path: str | Column) -> Column:
+    """The file name when it has the report shape ``S_D_<vendor>_<date>.txt.gz``, else NULL."""
+    base = F.substring_index(col(path), "/", -1)
+    return F.when(base.startswith("S_D_") & base.endswith(".txt.gz"), base)
 
 
 def file_day(path: str | Column) -> Column:
-    """Report day in a report file name, in either date form."""
-    d = F.regexp_replace(F.regexp_extract(col(path), _NAME_PATTERN, 2), "-", "")
-    return F.when(d != F.lit(""), F.try_to_date(d, "yyyyMMdd"))
+    """Report day in a report file name: ``yyyyMMdd`` or ``yyyy-MM-dd``."""
+    name = _report_name(path)
+    day_text = F.translate(F.substring_index(F.substring_index(name, "_", -1), ".", 1), "-", "")
+    return F.try_to_date(day_text, "yyyyMMdd")
+
+
+def file_vendor(path: str | Column) -> Column:
+    """Vendor number in a report file name, NULL when the name has another shape."""
+    vendor = F.regexp_extract(_report_name(path), r"^S_D_(.+)_[0-9-]+\.txt\.gz$", 1)
+    return F.when(vendor != F.lit(""), vendor)
 
 
 def prefix_layout(path: str | Column) -> Column:

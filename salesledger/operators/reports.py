@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
-from salesledger.layouts import ARCHIVE_ROOT, BY_NAME, MONEY_TYPE, REPORT_COLUMNS
+from salesledger.layouts import ARCHIVE_ROOT, BY_NAME, COLUMN_NAMES, MONEY_TYPE, REPORT_COLUMNS
 
 FIELD_SEPARATOR = "\t"
 NULL_MARK = "\\N"
@@ -32,6 +32,17 @@ def fields_of(line: str | Column) -> Column:
     return F.split(C.col(line), FIELD_SEPARATOR, -1)
 
 
+def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add the line's ``fields`` as a column of its own, computed once per line.
+
+    The array comes out of a one-element ``explode``: a generator output is
+    a column the optimizer cannot substitute back into later filters, so the
+    27 field checks all read the same array instead of each splitting the
+    line again.
+    """
+    return df.select("*", F.explode(F.array(fields_of(line))).alias("fields"))
+
+
 def data_lines(lines: DataFrame, prefix: str | None = ARCHIVE_ROOT) -> DataFrame:
     """Lines after the header of every file under ``prefix`` (all files when None)."""
     out = lines.filter(F.col("line_no") > 1)
@@ -51,12 +62,22 @@ def scan_reports(lines: DataFrame, prefix: str | None = ARCHIVE_ROOT) -> DataFra
     )
 
 
-def line_layout(path: str | Column) -> Column:
+def line_layout(path: str | Column, report_day: str | Column | None = None) -> Column:
     """Archive files take the layout of their prefix, inbox files that of their day."""
     path = C.col(path)
-    return F.coalesce(
-        C.prefix_layout(path), F.when(C.is_inbox(path), C.day_layout(C.file_day(path)))
-    )
+    day = C.file_day(path) if report_day is None else C.col(report_day)
+    return F.coalesce(C.prefix_layout(path), F.when(C.is_inbox(path), C.day_layout(day)))
+
+
+def with_layout(df: DataFrame, archive_only: bool = False) -> DataFrame:
+    """Add ``report_day`` (from the file name) and then ``layout``.
+
+    The day is its own column first, so the layout rule reads it instead of
+    re-parsing the name once per day range.
+    """
+    dated = df.withColumn("report_day", C.file_day("file_path"))
+    layout = C.prefix_layout("file_path") if archive_only else line_layout("file_path", "report_day")
+    return dated.withColumn("layout", layout)
 
 
 def _valid_int(raw: Column) -> Column:
@@ -69,30 +90,22 @@ def _valid_money(raw: Column) -> Column:
     )
 
 
-# Per-position specs of the report columns, as constant arrays the field
-# checks index into.
-def _names() -> Column:
-    return F.array(*[F.lit(name) for name, _, _ in REPORT_COLUMNS])
-
+def _field_problems(fields: Column) -> list[tuple[str, str, Column, Column]]:
+    """(column, reason, raw value, is-bad) for each report column position.
 
-def _kinds() -> Column:
-    return F.array(*[F.lit(kind) for _, kind, _ in REPORT_COLUMNS])
-
-
-def _widths() -> Column:
-    return F.array(*[F.lit(width or 0) for _, _, width in REPORT_COLUMNS])
-
-
-def _bad_field(raw: Column, kind: Column, width: Column) -> Column:
-    return (
-        F.when(kind == F.lit("text"), F.octet_length(raw) > width)
-        .when(kind == F.lit("int"), ~_valid_int(raw))
-        .otherwise(~_valid_money(raw))
-    )
-
-
-def _reason(kind: Column) -> Column:
-    return F.when(kind == F.lit("text"), F.lit("width")).otherwise(F.lit("type"))
+    Positions past a line's field count read NULL and are never bad; a line
+    whose count differs from its layout's is judged on the count alone.
+    """
+    out = []
+    for i, (name, kind, width) in enumerate(REPORT_COLUMNS):
+        raw = F.get(fields, i)
+        if kind == "text":
+            out.append((name, "width", raw, F.octet_length(raw) > F.lit(width)))
+        elif kind == "int":
+            out.append((name, "type", raw, ~_valid_int(raw)))
+        else:
+            out.append((name, "type", raw, ~_valid_money(raw)))
+    return out
 
 
 def is_broken(fields: Column, layout: Column) -> Column:
@@ -101,55 +114,60 @@ def is_broken(fields: Column, layout: Column) -> Column:
     Lines of an unknown layout are not judged.
     """
     n = C.layout_field_count(layout)
-    flags = F.transform(
-        fields, lambda raw, i: _bad_field(raw, F.get(_kinds(), i), F.get(_widths(), i))
-    )
-    return F.coalesce((F.size(fields) != n) | F.array_contains(flags, True), F.lit(False))
+    any_bad = F.coalesce(C.any_of([bad for _, _, _, bad in _field_problems(fields)]), F.lit(False))
+    return F.coalesce((F.size(fields) != n) | any_bad, F.lit(False))
 
 
-_VIOLATION_TYPE = "array<struct<column:string,value:string,reason:string>>"
+def _spec(values: list) -> Column:
+    return F.array(*[F.lit(v) for v in values])
 
 
-def violations_column(fields: Column, layout: Column) -> Column:
-    """Array of (column, value, reason) structs, empty for a clean line."""
-    n = C.layout_field_count(layout)
-    count = F.size(fields)
-
-    def check(raw: Column, i: Column) -> Column:
-        kind = F.get(_kinds(), i)
-        return F.when(
-            _bad_field(raw, kind, F.get(_widths(), i)),
-            F.struct(
-                F.get(_names(), i).alias("column"), raw.alias("value"), _reason(kind).alias("reason")
-            ),
-        )
-
-    count_problem = F.array(
-        F.struct(
-            F.lit("*").alias("column"),
-            count.cast("string").alias("value"),
-            F.lit("field_count").alias("reason"),
-        )
-    )
+def _bad_at(raw: Column, pos: Column) -> Column:
+    """Whether ``raw`` breaks the declared type or width of report column ``pos``."""
+    kind = F.get(_spec([k for _, k, _ in REPORT_COLUMNS]), pos)
+    width = F.get(_spec([w or 0 for _, _, w in REPORT_COLUMNS]), pos)
     return (
-        F.when(n.isNull(), F.array().cast(_VIOLATION_TYPE))
-        .when(count != n, count_problem)
-        .otherwise(F.filter(F.transform(fields, check), lambda v: v.isNotNull()))
+        F.when(kind == F.lit("text"), F.octet_length(raw) > width)
+        .when(kind == F.lit("int"), ~_valid_int(raw))
+        .otherwise(~_valid_money(raw))
     )
 
 
 def load_violations(lines: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Every field of every data line that breaks its layout, archive and inbox alike."""
-    layout = line_layout("file_path")
-    base = data_lines(lines, prefix).select(
-        "file_path", "line_no", layout.alias("layout"), fields_of("line").alias("fields")
+    """Every field of every data line that breaks its layout, archive and inbox alike.
+
+    Lines are first screened with the compiled :func:`is_broken`; only the
+    (rare) broken ones are exploded field by field to name what is wrong. A
+    line with the wrong field count gives one row for column ``*``.
+    """
+    base = with_fields(with_layout(data_lines(lines, prefix).select("file_path", "line_no", "line")))
+    broken = base.where(is_broken(F.col("fields"), F.col("layout")))
+    n = C.layout_field_count("layout")
+    count = F.size("fields")
+    items = F.when(count != n, F.array(F.lit(None).cast("string"))).otherwise(F.col("fields"))
+    exploded = broken.select(
+        "file_path",
+        "line_no",
+        "layout",
+        (count != n).alias("_count_problem"),
+        count.cast("string").alias("_count"),
+        F.posexplode(items).alias("_pos", "_raw"),
     )
-    return base.select(
+    kind = F.get(_spec([k for _, k, _ in REPORT_COLUMNS]), F.col("_pos"))
+    out = exploded.where(F.col("_count_problem") | _bad_at(F.col("_raw"), F.col("_pos")))
+    return out.select(
         "file_path",
         "line_no",
         "layout",
-        F.explode(violations_column(F.col("fields"), F.col("layout"))).alias("v"),
-    ).select("file_path", "line_no", "layout", "v.column", "v.value", "v.reason")
+        F.when(F.col("_count_problem"), F.lit("*"))
+        .otherwise(F.get(_spec(list(COLUMN_NAMES)), F.col("_pos")))
+        .alias("column"),
+        F.when(F.col("_count_problem"), F.col("_count")).otherwise(F.col("_raw")).alias("value"),
+        F.when(F.col("_count_problem"), F.lit("field_count"))
+        .when(kind == F.lit("text"), F.lit("width"))
+        .otherwise(F.lit("type"))
+        .alias("reason"),
+    )
 
 
 def _typed_value(raw: Column, kind: str, whole_units: bool) -> Column:
@@ -189,15 +207,10 @@ def type_lines(
     ``keep`` names input columns, such as the raw ``line``, carried along.
     With ``archive_only`` the layout comes from the prefix alone.
     """
-    layout = C.prefix_layout("file_path") if archive_only else line_layout("file_path")
-    staged = lines.select(
-        *keep,
-        "file_path",
-        "line_no",
-        layout.alias("layout"),
-        C.file_day("file_path").alias("report_day"),
-        fields_of("line").alias("fields"),
+    keyed = with_layout(
+        lines.select(*keep, "file_path", "line_no", F.col("line").alias("_line")), archive_only
     )
+    staged = with_fields(keyed, "_line")
     if check:
         staged = fail_on_broken(staged)
     typed = [

@@ -28,8 +28,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Large inputs come in many splits and pass unchanged; a small input held
+    in a few big row groups is dealt round-robin to every core before the
+    per-line parsing, which costs far more than the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, REPORT_LINES).select("file_path", "line_no", "line")
+    return spread(read_table(spark, tables_dir, REPORT_LINES).select("file_path", "line_no", "line"))
 
 
 def report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
