@@ -65,18 +65,24 @@ def sale_keys(sales: DataFrame) -> DataFrame:
     )
 
 
-def join_rates(sales: DataFrame, rates: DataFrame, rate_rows_bound: int | None = None) -> DataFrame:
+def join_rates(
+    sales: DataFrame,
+    rates: DataFrame,
+    rate_rows_bound: int | None = None,
+    key_lines: DataFrame | None = None,
+) -> DataFrame:
     """Left-join sale lines to their quotes and attach the effective rate.
 
     ``sales`` needs ``layout``, ``customer_currency`` and ``sale_date``. Adds
     ``rate_timestamp``, ``rate`` and ``effective_rate``; a line with k quotes
-    gives k rows, a line with none one row of NULLs.
+    gives k rows, a line with none one row of NULLs. ``key_lines`` may hold
+    the same keys read more cheaply than ``sales``.
 
     The matched-quote table has at most (layouts x feed rows) rows; it is
     broadcast only when that bound is checked to be small, and joined by a
     shuffle otherwise.
     """
-    met = matched_rates(sale_keys(sales), rates).select(
+    met = matched_rates(sale_keys(sales if key_lines is None else key_lines), rates).select(
         F.col("layout").alias("_m_layout"),
         F.col("currency").alias("_m_currency"),
         F.col("rate_day").alias("_m_day"),

@@ -220,6 +220,15 @@ def type_lines(
     return staged.select(*TYPED_KEY_COLUMNS, *typed, *keep)
 
 
+def archive_lines(lines: DataFrame, layouts: tuple[str, ...] | None = None) -> DataFrame:
+    """Archive data lines, optionally of some layouts only (the prefix filter reaches the scan)."""
+    src = data_lines(lines, ARCHIVE_ROOT)
+    if layouts is not None:
+        prefixes = [BY_NAME[name].prefix for name in layouts]
+        src = src.filter(C.any_of([F.col("file_path").startswith(p) for p in prefixes]))
+    return src
+
+
 def typed_report_lines(
     lines: DataFrame,
     whole_units: bool = False,
@@ -231,8 +240,24 @@ def typed_report_lines(
     ``layouts`` restricts the load to some prefixes; the prefix filter reaches
     the Parquet scan. Any violation among the loaded lines fails the job.
     """
-    src = data_lines(lines, ARCHIVE_ROOT)
-    if layouts is not None:
-        prefixes = [BY_NAME[name].prefix for name in layouts]
-        src = src.filter(C.any_of([F.col("file_path").startswith(p) for p in prefixes]))
-    return type_lines(src, whole_units=whole_units, keep=keep)
+    return type_lines(archive_lines(lines, layouts), whole_units=whole_units, keep=keep)
+
+
+def text_field(line: str | Column, position: int) -> Column:
+    """Field ``position`` (1-based) of a line, read without splitting the whole line."""
+    piece = F.substring_index(F.substring_index(C.col(line), FIELD_SEPARATOR, position), FIELD_SEPARATOR, -1)
+    return F.when(piece != F.lit(NULL_MARK), piece)
+
+
+def raw_sale_keys(archive: DataFrame) -> DataFrame:
+    """(layout, customer_currency, begin_date) of archive lines, read cheaply.
+
+    Used where only these keys are needed next to a full, validated load of
+    the same lines: a broken line fails that load, so it needs no check here.
+    """
+    position = {name: i + 1 for i, name in enumerate(COLUMN_NAMES)}
+    return archive.select(
+        C.prefix_layout("file_path").alias("layout"),
+        text_field("line", position["customer_currency"]).alias("customer_currency"),
+        text_field("line", position["begin_date"]).alias("begin_date"),
+    )

@@ -93,16 +93,20 @@ def consolidate(
     keep_layout: bool = False,
     method: str = "carry",
     rate_bound: int | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The euro sales table from typed archive lines of any set of layouts.
 
     ``method='carry'`` is the flagship conversion (every quote of the sale
     day, NULL quotes carried within the layout); ``method='as_of'`` uses the
     latest known rate on or before the sale date, one rate per line.
+    ``keys`` (layout, customer_currency, begin_date of the same lines) can
+    be given when they are cheaper to read than the typed lines.
     """
     lines = sale_lines(typed)
     if method == "carry":
-        converted = R.join_rates(lines, rates, rate_rows_bound=rate_bound)
+        key_lines = None if keys is None else with_sale_date(keys, strict=False)
+        converted = R.join_rates(lines, rates, rate_rows_bound=rate_bound, key_lines=key_lines)
     elif method == "as_of":
         converted = R.join_as_of(lines, rates, calendar_bound=rate_bound)
     else:

@@ -26,21 +26,28 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.exchange_rates(spark, tables_dir)
 
 
+def _consolidate(
+    spark: SparkSession, tables_dir: str, layouts: tuple[str, ...] | None = None, **kwargs
+) -> DataFrame:
+    lines = T.report_lines(spark, tables_dir)
+    typed = RP.typed_report_lines(lines, layouts=layouts, whole_units=kwargs.pop("whole_units", False))
+    keys = RP.raw_sale_keys(RP.archive_lines(lines, layouts))
+    return S.consolidate(typed, _rates(spark, tables_dir), keys=keys, **kwargs)
+
+
 def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four archive layouts as one de-duplicated euro sales table."""
-    return S.consolidate(_typed(spark, tables_dir), _rates(spark, tables_dir))
+    return _consolidate(spark, tables_dir)
 
 
 def consolidate_legacy_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled euro sales table from the two oldest layouts only."""
-    typed = _typed(spark, tables_dir, layouts=LEGACY_LAYOUTS)
-    return S.consolidate(typed, _rates(spark, tables_dir))
+    return _consolidate(spark, tables_dir, layouts=LEGACY_LAYOUTS)
 
 
 def consolidate_legacy_unlabelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two oldest layouts without the product-type label, de-duplicated over 12 columns."""
-    typed = _typed(spark, tables_dir, layouts=LEGACY_LAYOUTS)
-    return S.consolidate(typed, _rates(spark, tables_dir), labelled=False)
+    return _consolidate(spark, tables_dir, layouts=LEGACY_LAYOUTS, labelled=False)
 
 
 def consolidate_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +57,7 @@ def consolidate_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consolidate_sales_whole_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales table with money read as whole units, truncated toward zero."""
-    typed = _typed(spark, tables_dir, whole_units=True)
-    return S.consolidate(typed, _rates(spark, tables_dir))
+    return _consolidate(spark, tables_dir, whole_units=True)
 
 
 def sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
