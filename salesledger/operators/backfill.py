@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
@@ -140,3 +140,99 @@ def coverage(accounts: DataFrame, status: DataFrame) -> DataFrame:
         "completeness",
         F.when(F.col("expected") > 0, F.col("landed").cast("double") / F.col("expected")),
     )
+
+
+def replay_counts(
+    accounts: DataFrame,
+    files: DataFrame,
+    broken_files: DataFrame,
+    first_run: dt.date,
+    last_run: dt.date,
+    start: dt.date = BACKFILL_START,
+) -> DataFrame:
+    """Day-status counts and landing outcomes of the daily job run once per day.
+
+    Run ``r`` sees the files written before ``r`` at midnight plus the
+    reports earlier runs filed; it files every ready, clean delivery and
+    rejects broken ones (``broken_files`` lists their paths). Instead of
+    running the job once per day, each account-day's history across the runs
+    is derived in one pass: the run from which it is expected, from which its
+    archive file is visible, from which its delivery is visible, and so the
+    run in which it is first ready and, when the delivery is clean, filed;
+    later runs see it landed. Each status interval becomes a +1 and a -1
+    event; per-run counts are running sums of events over the run calendar.
+    """
+    expected = route_days(expected_days(accounts, start, last_run))
+    landed = (
+        stored_files(files)
+        .where((F.col("size_bytes") > 0) & F.col("layout").isNotNull())
+        .groupBy("layout", "vendor_number", "report_day")
+        .agg(F.date_add(F.to_date(F.min("modified_at")), 1).alias("archive_from"))
+    )
+    inbox = (
+        files.where((F.col("size_bytes") > 0) & C.is_inbox("file_path"))
+        .join(broken_files.select(F.col("file_path").alias("_bad")), F.col("file_path") == F.col("_bad"), "left")
+        .select(
+            F.col("file_path").alias("_inbox"),
+            F.date_add(F.to_date("modified_at"), 1).alias("inbox_from"),
+            F.col("_bad").isNull().alias("clean"),
+        )
+    )
+    days = (
+        expected.withColumn("inbox_path", inbox_path("vendor_number", "report_day"))
+        .join(landed, ["layout", "vendor_number", "report_day"], "left")
+        .join(inbox, F.col("inbox_path") == F.col("_inbox"), "left")
+    )
+    never = F.lit(dt.date(9999, 12, 31))
+    first = F.greatest(F.date_add("report_day", 1), F.lit(first_run))
+    ready_from = F.greatest(first, F.col("inbox_from"))
+    ready_from = F.when(
+        F.col("inbox_from").isNotNull() & (ready_from < F.coalesce("archive_from", never)), ready_from
+    )
+    staged = days.select(first.alias("first"), "archive_from", ready_from.alias("ready_from"), "clean")
+    filed_next = F.when(F.col("clean") & F.col("ready_from").isNotNull(), F.date_add("ready_from", 1))
+    landed_from = F.least(F.coalesce("archive_from", never), F.coalesce(filed_next, never))
+    timed = staged.select(
+        "first", "ready_from", "clean", F.greatest(landed_from, F.col("first")).alias("landed_from")
+    )
+    ready_end = F.col("landed_from")
+    intervals = F.array(
+        F.struct(F.lit("expected").alias("m"), F.col("first").alias("a"), never.alias("b")),
+        F.struct(
+            F.lit("unavailable").alias("m"),
+            F.col("first").alias("a"),
+            F.least(F.coalesce("ready_from", never), F.col("landed_from")).alias("b"),
+        ),
+        F.struct(F.lit("ready").alias("m"), F.col("ready_from").alias("a"), ready_end.alias("b")),
+        F.struct(F.lit("landed").alias("m"), F.col("landed_from").alias("a"), never.alias("b")),
+        F.struct(
+            F.lit("newly_landed").alias("m"),
+            F.when(F.col("clean"), F.col("ready_from")).alias("a"),
+            F.when(F.col("clean"), F.date_add("ready_from", 1)).alias("b"),
+        ),
+        F.struct(
+            F.lit("rejected").alias("m"),
+            F.when(~F.col("clean"), F.col("ready_from")).alias("a"),
+            F.when(~F.col("clean"), ready_end).alias("b"),
+        ),
+    )
+    spans = timed.select(F.explode(intervals).alias("s")).select("s.*").where(
+        F.col("a").isNotNull() & (F.col("a") < F.col("b")) & (F.col("a") <= F.lit(last_run))
+    )
+    events = spans.select("m", F.col("a").alias("run_date"), F.lit(1).alias("d")).unionByName(
+        spans.where(F.col("b") <= F.lit(last_run)).select(
+            "m", F.col("b").alias("run_date"), F.lit(-1).alias("d")
+        )
+    )
+    metrics = ["expected", "landed", "ready", "unavailable", "newly_landed", "rejected"]
+    per_run = events.groupBy("run_date").pivot("m", metrics).agg(F.sum("d"))
+    runs = accounts.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first_run), F.lit(last_run))).alias("run_date")
+    )
+    # The run calendar has one row per run date, so one ordered window over it is small.
+    w = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = runs.join(per_run, "run_date", "left")
+    return joined.select(
+        "run_date",
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).cast("bigint").alias(m) for m in metrics],
+    )

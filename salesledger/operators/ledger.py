@@ -23,7 +23,7 @@ from salesledger.operators import reports as RP
 from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
 
-LANDED_SCHEMA = "file_path string, line_no int, line string, size_bytes bigint, modified_at timestamp"
+LANDED_SCHEMA = "file_path string, line_no int, line string, size_bytes bigint, modified_at timestamp_ntz"
 OUTCOME_SCHEMA = (
     "vendor_id bigint, report_day date, layout string, inbox_path string, archive_path string, "
     "outcome string, data_lines bigint"
@@ -64,8 +64,9 @@ class ReportStore:
         return self.base_files.unionByName(filed)
 
 
-def run_timestamp(run_date: dt.date) -> dt.datetime:
-    return dt.datetime.combine(run_date, dt.time())
+def run_timestamp(run_date: dt.date) -> F.Column:
+    """Midnight (UTC, no zone) of the run date: the write time of reports a run files."""
+    return F.lit(f"{run_date.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def landing_outcomes(
@@ -133,7 +134,7 @@ def land_reports(
             "line_no",
             "line",
             "size_bytes",
-            F.lit(run_timestamp(run_date)).alias("modified_at"),
+            run_timestamp(run_date).alias("modified_at"),
         )
     )
     ST.write_version(new_lines, store.landed_root, version)

@@ -172,3 +172,30 @@ def incremental_sales_refresh(
         )
         ST.write_and_commit(kept.unionByName(fresh), published_root)
     return ST.read_current(spark, published_root, schema)
+
+
+REPLAY_FIRST_RUN = dt.date(2016, 6, 15)
+
+
+def daily_refresh_replay(
+    spark: SparkSession,
+    tables_dir: str,
+    first_run: dt.date = REPLAY_FIRST_RUN,
+    last_run: dt.date = B.DEFAULT_RUN_DATE,
+    start: dt.date = BACKFILL_START,
+) -> DataFrame:
+    """The daily job replayed once per run date: what each run saw and filed.
+
+    Each run sees the files written before its date plus what earlier runs
+    filed, so every run builds on the archive state the previous one left.
+    """
+    lines = T.report_lines(spark, tables_dir)
+    broken = RP.load_violations(lines.where(F.col("file_path").startswith("inbox/")), prefix=None)
+    return B.replay_counts(
+        T.accounts(spark, tables_dir),
+        T.report_files(spark, tables_dir),
+        broken.select("file_path").distinct(),
+        first_run,
+        last_run,
+        start,
+    ).select("run_date", "expected", "landed", "ready", "unavailable", "newly_landed", "rejected")

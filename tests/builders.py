@@ -65,7 +65,7 @@ def report_rows(path: str, layout: str, lines: list[str]) -> list[tuple]:
 
 
 LINES_SCHEMA = "file_path string, line_no int, line string"
-FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
+FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 RATES_SCHEMA = "currency string, timestamp bigint, rate double"
 ACCOUNTS_SCHEMA = (
     "vendor_id bigint, vendor_number string, account_name string, opened_on date, closed_on date"
