@@ -71,6 +71,11 @@ def epoch_day(seconds: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def utc_instant(wall_clock: str | Column) -> Column:
+    """A zone-less UTC wall-clock time as a timestamp, whatever the session time zone."""
+    return F.concat(col(wall_clock).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def month_start(day: str | Column) -> Column:
     return F.trunc(col(day), "month")
 

@@ -59,7 +59,7 @@ def late_filed_reports(spark: SparkSession, tables_dir: str, min_lag: int = 2) -
     )
     lag = F.datediff(F.to_date("modified_at"), F.col("report_day"))
     return files.select(
-        "file_path", "report_day", "modified_at", lag.alias("lag_days")
+        "file_path", "report_day", C.utc_instant("modified_at").alias("modified_at"), lag.alias("lag_days")
     ).where(F.col("lag_days") > min_lag)
 
 

@@ -117,7 +117,9 @@ def test_literal_plan_agrees(spark, rates):
     lines = S.sale_lines(RP.typed_report_lines(_lines(spark)))
     fast = R.join_rates(lines, rates).select("title", "effective_rate")
     slow = R.literal_join_rates(lines, rates).select("title", "effective_rate")
-    key = lambda r: (r[0], r[1] is None, r[1])
+    def key(row):
+        return (row[0], row[1] is None, row[1])
+
     assert sorted(map(tuple, fast.collect()), key=key) == sorted(map(tuple, slow.collect()), key=key)
 
 
