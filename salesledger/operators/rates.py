@@ -36,6 +36,17 @@ def _carry_window() -> Window:
     )
 
 
+def previous_rate(joined: DataFrame) -> DataFrame:
+    """Add ``effective_rate``: the row's rate, else the last non-NULL rate before it.
+
+    "Before" is within the same layout and quote currency, ordered by rate
+    day, timestamp and rate (NULLs first); rows without a quote (NULL
+    currency) never find one.
+    """
+    carried = F.last("rate", ignorenulls=True).over(_carry_window())
+    return joined.withColumn("effective_rate", C.effective_rate("rate", carried))
+
+
 def matched_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
     """Quotes met by sale keys, with the effective rate each gives.
 
@@ -52,8 +63,7 @@ def matched_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
         (keys["customer_currency"] == quotes["currency"]) & (keys["sale_date"] == quotes["rate_day"]),
         "inner",
     ).select("layout", "currency", "rate_day", "timestamp", "rate")
-    carried = F.last("rate", ignorenulls=True).over(_carry_window())
-    return met.withColumn("effective_rate", C.effective_rate("rate", carried))
+    return previous_rate(met)
 
 
 def sale_keys(sales: DataFrame) -> DataFrame:
@@ -116,10 +126,9 @@ def literal_join_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
         (sales["customer_currency"] == quotes["currency"]) & (sales["sale_date"] == quotes["rate_day"]),
         "left",
     )
-    carried = F.last("rate", ignorenulls=True).over(_carry_window())
-    return joined.withColumn("effective_rate", C.effective_rate("rate", carried)).withColumnRenamed(
-        "timestamp", "rate_timestamp"
-    ).drop("currency", "rate_day")
+    return previous_rate(joined).withColumnRenamed("timestamp", "rate_timestamp").drop(
+        "currency", "rate_day"
+    )
 
 
 def best_daily_quote(rates: DataFrame) -> DataFrame:

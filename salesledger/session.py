@@ -35,15 +35,18 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when the session names none."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job state.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    session names one, else the session's warehouse folder, where the
+    catalog keeps its tables and which is shared storage as well.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster; "
-            "the jobs keep their tables there"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        found = warehouse.rstrip("/") + "/_salesledger_state"
     return found.rstrip("/")
 
 
