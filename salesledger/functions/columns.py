@@ -168,10 +168,6 @@ def store_prefix(path: str | Column) -> Column:
     )
 
 
-def is_archive(path: str | Column) -> Column:
-    return col(path).startswith(ARCHIVE_ROOT)
-
-
 def is_inbox(path: str | Column) -> Column:
     return col(path).startswith(INBOX_PREFIX)
 
@@ -201,10 +197,5 @@ def any_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def sum_or_null(c: str | Column) -> Column:
-    """Sum that skips NULLs and is NULL when every value is NULL (SQL ``SUM``)."""
-    return F.sum(col(c))
-
-
 def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))

@@ -21,7 +21,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
@@ -109,7 +108,3 @@ def drop_version(spark: SparkSession, root: str, version: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(version_path(root, version))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
-
-
-def empty_like(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema).select(F.col("*"))

@@ -66,11 +66,3 @@ def same_multisets(
     return members.join(judged, group, "left").select(
         *group, F.coalesce(F.col("same"), F.lit(True)).alias("same")
     )
-
-
-def file_names(files: DataFrame) -> DataFrame:
-    return files.select(
-        "file_path",
-        C.file_vendor("file_path").alias("vendor_number"),
-        C.file_day("file_path").alias("report_day"),
-    )

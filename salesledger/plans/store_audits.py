@@ -9,7 +9,6 @@ from salesledger.functions import columns as C
 from salesledger.operators import backfill as B
 from salesledger.operators import reports as RP
 from salesledger.operators import store as ST
-from salesledger.operators.sales import with_sale_date
 from salesledger.sources import tables as T
 
 
