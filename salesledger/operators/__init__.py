@@ -1,0 +1 @@
+"""DataFrame operators: typing, rate joins, sales, backfill, storage."""

@@ -1,0 +1 @@
+"""One job per question, each a function of (spark, tables_dir)."""

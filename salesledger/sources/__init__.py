@@ -1,0 +1 @@
+"""Readers of the report store and the rate feed."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over report files and the rate feed."""
