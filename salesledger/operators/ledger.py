@@ -81,24 +81,22 @@ def landing_outcomes(
     cand_lines = inbox_lines.join(
         ready.select(F.col("inbox_path").alias("file_path")), "file_path", "left_semi"
     )
-    broken = (
-        RP.load_violations(cand_lines, prefix=None)
-        .select(F.col("file_path").alias("_bad"))
-        .distinct()
-    )
-    counts = cand_lines.groupBy(F.col("file_path").alias("_counted")).agg(
-        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines")
-    )
-    out = ready.join(broken, ready["inbox_path"] == broken["_bad"], "left").join(
-        counts, ready["inbox_path"] == counts["_counted"], "left"
+    # One pass over the candidates' lines: data lines and whether any breaks its layout.
+    judged = RP.with_fields(RP.with_layout(RP.data_lines(cand_lines, prefix=None)))
+    per_file = judged.groupBy(F.col("file_path").alias("_judged")).agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.max(RP.is_broken(F.col("fields"), F.col("layout"))).alias("_bad"),
     )
+    out = ready.join(per_file, ready["inbox_path"] == per_file["_judged"], "left")
     return out.select(
         "vendor_id",
         "report_day",
         "layout",
         "inbox_path",
         C.archive_key("layout", "vendor_number", "report_day").alias("archive_path"),
-        F.when(F.col("_bad").isNotNull(), F.lit("rejected")).otherwise(F.lit("landed")).alias("outcome"),
+        F.when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit("rejected"))
+        .otherwise(F.lit("landed"))
+        .alias("outcome"),
         F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
     )
 
