@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own that no reader looks at yet. Only
 after the write job has succeeded is a one-row commit record appended to the
-table's ``_commits`` log, and readers resolve what to read from that log. A
+table's ``commit_log`` folder, and readers resolve what to read from that log. A
 failed or interrupted write therefore leaves the previous version readable,
 a reader always sees one whole version, and a rerun simply writes again.
 
@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-COMMITS = "_commits"
+COMMITS = "commit_log"
 _COMMIT_SCHEMA = "version string, action string, committed_at timestamp"
 ADD = "add"
 DROP = "drop"
