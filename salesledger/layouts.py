@@ -86,9 +86,3 @@ LEGACY_LAYOUTS: tuple[str, ...] = ("v1", "v2")
 # First report day the daily job backfills by default.
 BACKFILL_START = dt.date(2016, 6, 14)
 
-
-def layout_for_day(day: dt.date) -> Layout:
-    for lay in LAYOUTS:
-        if lay.holds(day):
-            return lay
-    raise ValueError(f"no layout covers {day}")

@@ -64,5 +64,8 @@ def test_published_equals_consolidation(spark, sf0001):
 def test_layout_tables_union_equals_typed_lines(spark, sf0001):
     from salesledger.plans import loading
 
-    got = refresh.load_layout_tables(spark, sf0001, state_dir=_state())
+    state = _state()
+    got = refresh.load_layout_tables(spark, sf0001, state_dir=state)
     assert spark_rows(got) == spark_rows(loading.typed_report_lines(spark, sf0001))
+    v1 = L.read_layout_table(spark, f"{state}/layout_tables", "v1")
+    assert len(v1.columns) == 4 + 22 and v1.count() == got.where("layout = 'v1'").count()
