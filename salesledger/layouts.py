@@ -65,10 +65,6 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return COLUMN_NAMES[: self.n_fields]
 
-    def holds(self, day: dt.date) -> bool:
-        lo = self.first_day or dt.date.min
-        hi = self.last_day or dt.date.max
-        return lo <= day <= hi
 
 
 # Layout name, archive prefix, field count and inclusive report-day range.
@@ -79,7 +75,6 @@ LAYOUTS: tuple[Layout, ...] = (
     Layout("v4", "archive/new_files_3/", 27, dt.date(2016, 9, 12), None),
 )
 
-LAYOUT_NAMES: tuple[str, ...] = tuple(lay.name for lay in LAYOUTS)
 BY_NAME: dict[str, Layout] = {lay.name: lay for lay in LAYOUTS}
 LEGACY_LAYOUTS: tuple[str, ...] = ("v1", "v2")
 
