@@ -57,3 +57,59 @@ SELECT month, rank, apple_id, eur_revenue FROM (
     WHERE eur_revenue IS NOT NULL
 ) WHERE rank <= 10
 """
+
+PRODUCT_TYPE_MIX_SQL = _SALES + r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, product_type, count(*) AS rows,
+       sum(units) AS units
+FROM sales GROUP BY 1, 2
+"""
+
+COUNTRY_REVENUE_SHARE_SQL = _SALES + r"""
+, per AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, country_code,
+           sum(eur_amount) AS eur_revenue
+    FROM sales GROUP BY 1, 2
+), totals AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(eur_amount) AS total
+    FROM sales GROUP BY 1
+)
+SELECT p.month, p.country_code, p.eur_revenue,
+       CASE WHEN t.total <> 0 THEN p.eur_revenue / t.total END AS share
+FROM per p JOIN totals t ON t.month = p.month
+"""
+
+SUBSCRIPTION_ACTIVITY_SQL = _SALES + r"""
+SELECT apple_id, CAST(date_trunc('month', date) AS DATE) AS month, subscription, period,
+       count(*) AS rows, sum(units) AS units, sum(eur_amount) AS eur_revenue
+FROM sales WHERE subscription IN ('New', 'Renewal')
+GROUP BY 1, 2, 3, 4
+"""
+
+PROCEEDS_BY_CURRENCY_SQL = _SALES + r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, customer_currency, sum(units) AS units,
+       CAST(sum(CAST(units * developer_proceeds AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS proceeds
+FROM sales GROUP BY 1, 2
+"""
+
+RUNNING_APP_REVENUE_SQL = _SALES + r"""
+, daily AS (
+    SELECT apple_id, date, coalesce(sum(eur_amount), 0.0) AS day_eur FROM sales GROUP BY 1, 2
+)
+SELECT apple_id, date, day_eur,
+       sum(day_eur) OVER (PARTITION BY apple_id ORDER BY date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_eur
+FROM daily
+"""
+
+REVENUE_DAY_OVER_DAY_SQL = _SALES + r"""
+, daily AS (
+    SELECT customer_currency, date, coalesce(sum(eur_amount), 0.0) AS eur_revenue
+    FROM sales GROUP BY 1, 2
+)
+SELECT customer_currency, date, eur_revenue,
+       lag(date) OVER w AS prev_date,
+       lag(eur_revenue) OVER w AS prev_eur,
+       eur_revenue - lag(eur_revenue) OVER w AS change
+FROM daily
+WINDOW w AS (PARTITION BY customer_currency ORDER BY date)
+"""

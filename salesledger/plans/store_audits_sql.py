@@ -51,3 +51,18 @@ FROM f LEFT JOIN (""" + _DATA_LINES_SQL + r""") c ON c.file_path = f.file_path
 WHERE prefix IS NOT NULL
 GROUP BY prefix
 """
+
+LAYOUT_RANGE_VIOLATIONS_SQL = r"""
+WITH f AS (
+    SELECT *, CASE
+        WHEN report_day <= DATE '2015-10-25' THEN 'v1'
+        WHEN report_day <= DATE '2016-06-13' THEN 'v2'
+        WHEN report_day <= DATE '2016-09-11' THEN 'v3'
+        ELSE 'v4' END AS day_layout
+    FROM (""" + STORED_FILES_SQL + r""")
+    WHERE layout IS NOT NULL AND size_bytes > 0
+)
+SELECT f.file_path, f.layout, f.report_day, f.day_layout, coalesce(c.data_lines, 0) AS data_lines
+FROM f LEFT JOIN (""" + _DATA_LINES_SQL + r""") c ON c.file_path = f.file_path
+WHERE f.layout <> f.day_layout
+"""

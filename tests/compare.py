@@ -26,7 +26,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, f"{v:.9g}" if v != 0 else "0")
+        # Sums in another order differ in the last bits; near zero that is all they hold.
+        return (1, f"{v:.9g}" if abs(v) > 1e-9 else "0")
     if isinstance(v, decimal.Decimal):
         return (1, str(v.normalize()) if v != 0 else "0")
     if isinstance(v, bool):
