@@ -197,3 +197,22 @@ def approx_distinct_apps(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     return _month(sales).groupBy("month", "country_code").agg(
         F.approx_count_distinct("apple_id", rsd).alias("apps")
     )
+
+
+def currency_exposure(sales: DataFrame) -> DataFrame:
+    """Per month and customer currency: rows, local sales, euro revenue and the share converted."""
+    local = (F.col("units") * F.col("customer_price")).cast("decimal(38,2)")
+    per = _month(sales).groupBy("month", "customer_currency").agg(
+        _count().alias("rows"),
+        F.sum(local).cast("decimal(38,2)").alias("local_sales"),
+        F.sum("eur_amount").alias("eur_revenue"),
+        F.count("eur_amount").alias("_converted"),
+    )
+    return per.select(
+        "month",
+        "customer_currency",
+        "rows",
+        "local_sales",
+        "eur_revenue",
+        (F.col("_converted") / F.col("rows")).alias("converted_share"),
+    )

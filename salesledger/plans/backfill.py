@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesledger.layouts import BACKFILL_START
 from salesledger.operators import backfill as B
@@ -78,3 +79,19 @@ def account_coverage(
     """Per account, how complete its archive is over the backfill window."""
     status = _status(spark, tables_dir, start, run_date)
     return B.coverage(T.accounts(spark, tables_dir), status)
+
+
+def account_layout_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account number and archive layout: non-empty files and the first and last report day."""
+    files = B.stored_files(T.report_files(spark, tables_dir))
+    return (
+        files.where(
+            (F.col("size_bytes") > 0) & F.col("layout").isNotNull() & F.col("vendor_number").isNotNull()
+        )
+        .groupBy("vendor_number", "layout")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.min("report_day").alias("first_day"),
+            F.max("report_day").alias("last_day"),
+        )
+    )

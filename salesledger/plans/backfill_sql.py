@@ -72,3 +72,11 @@ SELECT r.vendor_id, r.report_day, r.layout,
        END AS status
 FROM routed r
 """
+
+ACCOUNT_LAYOUT_TIMELINE_SQL = r"""
+SELECT vendor_number, layout, count(*) AS files, min(report_day) AS first_day,
+       max(report_day) AS last_day
+FROM (""" + STORED_FILES_SQL + r""")
+WHERE size_bytes > 0 AND layout IS NOT NULL AND vendor_number IS NOT NULL
+GROUP BY vendor_number, layout
+"""

@@ -81,3 +81,8 @@ def monthly_units_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_apps_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct apps sold per storefront country and month (HyperLogLog++)."""
     return RE.approx_distinct_apps(consolidate_sales(spark, tables_dir))
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per customer currency in local money and in euros, with the converted share."""
+    return RE.currency_exposure(consolidate_sales(spark, tables_dir))

@@ -113,3 +113,11 @@ SELECT customer_currency, date, eur_revenue,
 FROM daily
 WINDOW w AS (PARTITION BY customer_currency ORDER BY date)
 """
+
+CURRENCY_EXPOSURE_SQL = _SALES + r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, customer_currency, count(*) AS rows,
+       CAST(sum(CAST(units * customer_price AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS local_sales,
+       sum(eur_amount) AS eur_revenue,
+       count(eur_amount) / count(*) AS converted_share
+FROM sales GROUP BY 1, 2
+"""
