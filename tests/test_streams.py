@@ -27,17 +27,19 @@ def test_ingest_in_many_batches_with_restart(spark, sf0001):
     table_dir = os.path.join(root, "tables")
     os.makedirs(os.path.join(table_dir, "report_lines.parquet"))
     state = tempfile.mkdtemp(prefix="stream-state-")
-    # First half of the files, then the rest, resuming from the same checkpoint.
+    units_state = tempfile.mkdtemp(prefix="stream-units-")
+    # First half of the files, then the rest, resuming from the same checkpoints.
     for name in files[:3]:
         os.link(os.path.join(root, "staged", name), os.path.join(table_dir, "report_lines.parquet", name))
     streams.stream_report_ingest(spark, table_dir, state_dir=state, max_files=1)
+    streams.stream_daily_units(spark, table_dir, state_dir=units_state, max_files=1)
     for name in files[3:]:
         os.link(os.path.join(root, "staged", name), os.path.join(table_dir, "report_lines.parquet", name))
     got = streams.stream_report_ingest(spark, table_dir, state_dir=state, max_files=2)
     assert spark_rows(got) == spark_rows(loading.typed_report_lines(spark, sf0001))
     assert streams.ingest_violations(spark, state).count() == 0
 
-    units = streams.stream_daily_units(spark, table_dir, max_files=1)
+    units = streams.stream_daily_units(spark, table_dir, state_dir=units_state, max_files=1)
     typed = loading.typed_report_lines(spark, sf0001)
     from salesledger.functions import columns as C
 
