@@ -23,7 +23,8 @@ from salesledger.operators import reports as RP
 from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
 
-LANDED_SCHEMA = "file_path string, line_no int, line string, size_bytes bigint, modified_at timestamp_ntz"
+LANDED_LINES_SCHEMA = "file_path string, line_no int, line string"
+LANDED_FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 OUTCOME_SCHEMA = (
     "vendor_id bigint, report_day date, layout string, inbox_path string, archive_path string, "
     "outcome string, data_lines bigint"
@@ -51,16 +52,12 @@ class ReportStore:
     def outcomes_root(self) -> str:
         return f"{self.root}/landing_outcomes"
 
-    def _landed(self) -> DataFrame:
-        return ST.read_all(self.spark, self.landed_root, LANDED_SCHEMA)
-
     def lines(self) -> DataFrame:
-        return self.base_lines.unionByName(self._landed().select("file_path", "line_no", "line"))
+        filed = ST.read_all(self.spark, self.landed_root, LANDED_LINES_SCHEMA, "lines")
+        return self.base_lines.unionByName(filed)
 
     def files(self) -> DataFrame:
-        filed = self._landed().groupBy("file_path").agg(
-            F.first("size_bytes").alias("size_bytes"), F.first("modified_at").alias("modified_at")
-        )
+        filed = ST.read_all(self.spark, self.landed_root, LANDED_FILES_SCHEMA, "files")
         return self.base_files.unionByName(filed)
 
 
@@ -111,7 +108,8 @@ def land_reports(
     """File every clean, ready inbox report into the archive; returns the outcomes.
 
     The outcomes are written first, so they describe the store as it was
-    before this run; the filed lines become visible in one commit at the end.
+    before this run; the filed lines and their file rows become visible in
+    one commit at the end.
     A rerun finds the filed days landed and files nothing.
     """
     spark = store.spark
@@ -119,23 +117,26 @@ def land_reports(
     ST.write_and_commit(landing_outcomes(store, accounts, start, run_date), store.outcomes_root, version)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(ST.version_path(store.outcomes_root, version))
     landed = outcomes.where(F.col("outcome") == "landed").select("inbox_path", "archive_path")
-    inbox_files = store.files().where(C.is_inbox("file_path")).select(
-        F.col("file_path").alias("_f"), "size_bytes"
-    )
     new_lines = (
         store.lines()
         .where(C.is_inbox("file_path"))
         .join(landed, F.col("file_path") == F.col("inbox_path"))
-        .join(inbox_files, F.col("inbox_path") == F.col("_f"))
+        .select(F.col("archive_path").alias("file_path"), "line_no", "line")
+    )
+    new_files = (
+        store.files()
+        .where(C.is_inbox("file_path"))
+        .join(landed, F.col("file_path") == F.col("inbox_path"))
         .select(
             F.col("archive_path").alias("file_path"),
-            "line_no",
-            "line",
             "size_bytes",
             run_timestamp(run_date).alias("modified_at"),
         )
     )
-    ST.write_version(new_lines, store.landed_root, version)
+    # Lines and files of one batch become visible together, through one commit record.
+    batch = ST.version_path(store.landed_root, version)
+    new_lines.write.mode("errorifexists").parquet(f"{batch}/lines")
+    new_files.write.mode("errorifexists").parquet(f"{batch}/files")
     if stop_at == "landing":
         raise StopRequested("stopped after writing filed reports, before committing them")
     ST.commit(spark, store.landed_root, version)

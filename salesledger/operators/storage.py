@@ -93,12 +93,15 @@ def read_current(spark: SparkSession, root: str, schema: StructType | str | None
     return reader.parquet(version_path(root, version))
 
 
-def read_all(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Union of every committed batch of an append log."""
+def read_all(
+    spark: SparkSession, root: str, schema: StructType | str, part: str | None = None
+) -> DataFrame:
+    """Union of every committed batch of an append log (or of one named part of each batch)."""
     versions = committed_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])
+    paths = [version_path(root, v) + (f"/{part}" if part else "") for v in versions]
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def drop_version(spark: SparkSession, root: str, version: str) -> None:
