@@ -203,8 +203,16 @@ def publish(sales: DataFrame, root: str, stop_at: str | None = None) -> str:
     return version
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    return ST.read_current(spark, root, SALES_SCHEMA)
+def read_published(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
+    """The current published version; with ``view``, also (re)point that session view at it.
+
+    Re-pointing a view is one catalog call, so readers of the name see the
+    old version or the new one, never a mix.
+    """
+    current = ST.read_current(spark, root, SALES_SCHEMA)
+    if view:
+        current.createOrReplaceTempView(view)
+    return current
 
 
 def rebuild_sales(spark: SparkSession, layout_root: str, rates: DataFrame, keep_layout: bool = False) -> DataFrame:

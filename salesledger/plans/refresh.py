@@ -23,6 +23,9 @@ from salesledger.operators import storage as ST
 from salesledger.session import work_dir
 from salesledger.sources import tables as T
 
+# Session view name readers use for the published sales table.
+PUBLISHED_VIEW = "sales_ledger"
+
 
 def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
     return (state_dir or work_dir(spark, job, ST.new_version())).rstrip("/")
@@ -74,8 +77,9 @@ def publish_sales_table(
     version = L.load_layout_tables(store, layout_root)
     sales = L.rebuild_sales(spark, layout_root, T.exchange_rates(spark, tables_dir))
     L.publish(sales, f"{state}/published")
+    published = L.read_published(spark, f"{state}/published", view=PUBLISHED_VIEW)
     L.drop_layout_tables(spark, layout_root, version)
-    return L.read_published(spark, f"{state}/published")
+    return published
 
 
 def refresh(
@@ -102,8 +106,9 @@ def refresh(
         raise L.StopRequested("stopped after loading the layout tables")
     sales = L.rebuild_sales(spark, layout_root, T.exchange_rates(spark, tables_dir))
     L.publish(sales, f"{state_dir}/published", stop_at=stop_at)
+    published = L.read_published(spark, f"{state_dir}/published", view=PUBLISHED_VIEW)
     L.drop_layout_tables(spark, layout_root, version)
-    return L.read_published(spark, f"{state_dir}/published")
+    return published
 
 
 def refresh_sales_ledger(

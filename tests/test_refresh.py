@@ -59,6 +59,7 @@ def test_incremental_equals_full_rebuild(spark, sf001):
 def test_published_equals_consolidation(spark, sf0001):
     got = spark_rows(refresh.publish_sales_table(spark, sf0001, state_dir=_state()))
     assert got == spark_rows(conversion.consolidate_sales(spark, sf0001))
+    assert spark_rows(spark.table(refresh.PUBLISHED_VIEW)) == got
 
 
 def test_layout_tables_union_equals_typed_lines(spark, sf0001):
