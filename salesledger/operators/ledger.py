@@ -117,6 +117,9 @@ def land_reports(
     ST.write_and_commit(landing_outcomes(store, accounts, start, run_date), store.outcomes_root, version)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(ST.version_path(store.outcomes_root, version))
     landed = outcomes.where(F.col("outcome") == "landed").select("inbox_path", "archive_path")
+    if landed.isEmpty():
+        # Nothing to file: the archive log is left exactly as it was.
+        return outcomes
     new_lines = (
         store.lines()
         .where(C.is_inbox("file_path"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from salesledger.functions import columns as C
 from salesledger.operators import backfill as B
 from salesledger.operators import reports as RP
+from salesledger.operators import storage as STG
 from salesledger.operators import store as ST
+from salesledger.session import work_dir
 from salesledger.sources import tables as T
 
 
@@ -188,15 +190,23 @@ def inbox_verdicts(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataF
 
 
 def validate_inbox_deliveries(
-    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Check each inbox delivery against its layout; quarantine the violations of bad ones.
 
-    With ``quarantine_dir`` the violations of bad files are written there as
-    Parquet (replacing an earlier quarantine of the same folder).
+    The violations of bad files are written as a new committed version of the
+    quarantine table under ``<state_dir>/quarantine`` (a fresh folder under
+    the shared checkpoint folder when none is given); landing rejects those
+    files on its own check.
     """
     lines = T.report_lines(spark, tables_dir)
     verdicts, violations = inbox_verdicts(lines, T.report_files(spark, tables_dir))
-    if quarantine_dir:
-        violations.write.mode("overwrite").parquet(quarantine_dir)
+    state = (state_dir or work_dir(spark, "inbox_validation", STG.new_version())).rstrip("/")
+    STG.write_and_commit(violations, f"{state}/quarantine")
     return verdicts
+
+
+def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current quarantine table written by :func:`validate_inbox_deliveries`."""
+    schema = "file_path string, line_no int, layout string, column string, value string, reason string"
+    return STG.read_current(spark, f"{state_dir.rstrip('/')}/quarantine", schema)

@@ -27,8 +27,10 @@ def test_filed_reports_are_readable_unchanged(spark, sf001):
         dst = store.lines().where(f"file_path = '{o['archive_path']}'").orderBy("line_no").collect()
         assert [(r.line_no, r.line) for r in src] == [(r.line_no, r.line) for r in dst]
         assert o["data_lines"] == len(src) - 1
+    batches = ST.committed_versions(spark, store.landed_root)
     again = refresh.land_delivered_reports(spark, sf001, state_dir=state).collect()
     assert [o for o in again if o["outcome"] == "landed"] == []
+    assert ST.committed_versions(spark, store.landed_root) == batches
 
 
 def test_refresh_rerun_and_failure_keep_tables(spark, sf001):
@@ -70,3 +72,13 @@ def test_layout_tables_union_equals_typed_lines(spark, sf0001):
     assert spark_rows(got) == spark_rows(loading.typed_report_lines(spark, sf0001))
     v1 = L.read_layout_table(spark, f"{state}/layout_tables", "v1")
     assert len(v1.columns) == 4 + 22 and v1.count() == got.where("layout = 'v1'").count()
+
+
+def test_inbox_quarantine(spark, sf001):
+    from salesledger.plans import store_audits
+
+    state = _state()
+    verdicts = store_audits.validate_inbox_deliveries(spark, sf001, state_dir=state).collect()
+    bad = {v["file_path"] for v in verdicts if v["verdict"] == "bad"}
+    quarantined = store_audits.read_quarantine(spark, state)
+    assert bad and {r["file_path"] for r in quarantined.collect()} == bad
