@@ -106,6 +106,8 @@ def rates(spark):
 def test_flagship_amounts(spark, rates):
     typed = RP.typed_report_lines(_lines(spark))
     out = S.consolidate(typed, rates)
+    assert out.columns == list(S.SALES_COLUMNS)
+    assert S.consolidate(typed, rates, labelled=False).columns == list(S.UNLABELLED_COLUMNS)
     assert out.count() == 13
     got = _amounts(out)
     assert got == {k: sorted(v, key=lambda x: (x is not None, x)) for k, v in CARRY_EXPECTED.items()}
