@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for reports over typed archive lines, used by the tests."""
 
+from salesledger.plans.conversion_sql import TYPED_SALE_LINES_SQL
+
 _NAME_PATTERN = r"(?:^|/)S_D_([^/]+)_([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\.txt\.gz$"
 
 # Archive data lines with the columns these reports use.
@@ -28,6 +30,8 @@ WITH split_lines AS (
         nullif(f[13], '\N') AS country_code,
         nullif(f[15], '\N') AS apple_id,
         CASE WHEN f[16] IN ('', '\N') THEN NULL ELSE CAST(f[16] AS DECIMAL(18, 2)) END AS customer_price,
+        nullif(f[10], '\N') AS begin_date,
+        CASE WHEN f[18] IN ('', '\N') THEN NULL ELSE CAST(f[18] AS INTEGER) END AS parent_id,
         nullif(f[21], '\N') AS category,
         nullif(f[23], '\N') AS device,
         nullif(f[24], '\N') AS supported_platforms
@@ -64,3 +68,26 @@ FROM archive
 WHERE units > 0 AND customer_price > 0 AND developer_proceeds IS NOT NULL
 GROUP BY country_code, customer_currency
 """
+
+IAP_UNITS_BY_PARENT_SQL = ARCHIVE_LINES_SQL + r"""
+, titles AS (SELECT apple_id, min(title) AS parent_title FROM archive GROUP BY apple_id)
+SELECT a.parent_id, CAST(date_trunc('month', a.report_day) AS DATE) AS month, a.customer_currency,
+       count(*) AS lines, sum(a.units) AS units,
+       CAST(sum(CAST(a.units * a.customer_price AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS sales,
+       t.parent_title
+FROM archive a LEFT JOIN titles t ON t.apple_id = CAST(a.parent_id AS VARCHAR)
+WHERE a.parent_id IS NOT NULL
+GROUP BY a.parent_id, 2, a.customer_currency, t.parent_title
+"""
+
+ACCOUNT_MONTHLY_EUR_SQL = TYPED_SALE_LINES_SQL + r"""
+, per AS (
+    SELECT nullif(regexp_extract(file_path, '(?:^|/)S_D_([^/]+)_([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\.txt\.gz$', 1), '') AS vendor_number,
+           CAST(date_trunc('month', sale_date) AS DATE) AS month,
+           count(*) AS lines,
+           sum(units * (CAST(customer_price AS DOUBLE) / effective_rate)) AS eur_revenue
+    FROM carried GROUP BY 1, 2
+)
+SELECT p.vendor_number, a.vendor_id, a.account_name, p.month, p.lines, p.eur_revenue
+FROM per p LEFT JOIN accounts a ON a.vendor_number = p.vendor_number
+"""

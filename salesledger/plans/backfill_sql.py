@@ -80,3 +80,33 @@ FROM (""" + STORED_FILES_SQL + r""")
 WHERE size_bytes > 0 AND layout IS NOT NULL AND vendor_number IS NOT NULL
 GROUP BY vendor_number, layout
 """
+
+REPORT_KEYS_SQL = "WITH " + _EXPECTED_CTE + r"""
+SELECT r.vendor_id, r.report_day,
+       'S_D_' || r.vendor_number || '_' || strftime(r.report_day, '%Y%m%d') || '.txt.gz' AS delivered_name,
+       CASE r.layout
+           WHEN 'v1' THEN 'archive/old_files/'
+           WHEN 'v2' THEN 'archive/new_files/'
+           WHEN 'v3' THEN 'archive/new_files_2/'
+           ELSE 'archive/new_files_3/'
+       END || strftime(r.report_day, '%Y%m%d') || '/S_D_' || r.vendor_number || '_'
+           || strftime(r.report_day, '%Y-%m-%d') || '.txt.gz' AS archive_key
+FROM routed r
+WHERE NOT EXISTS (
+    SELECT 1 FROM landed l
+    WHERE l.layout = r.layout AND l.vendor_number = r.vendor_number AND l.report_day = r.report_day)
+"""
+
+ACCOUNT_COVERAGE_SQL = r"""
+WITH status AS (""" + BACKFILL_DAY_STATUS_SQL + r""")
+SELECT a.vendor_id,
+       count(s.vendor_id) AS expected,
+       count(s.vendor_id) FILTER (WHERE s.status = 'landed') AS landed,
+       count(s.vendor_id) FILTER (WHERE s.status = 'ready') AS ready,
+       count(s.vendor_id) FILTER (WHERE s.status = 'unavailable') AS unavailable,
+       CASE WHEN count(s.vendor_id) > 0
+            THEN (count(s.vendor_id) FILTER (WHERE s.status = 'landed'))::DOUBLE / count(s.vendor_id) END
+           AS completeness
+FROM accounts a LEFT JOIN status s ON s.vendor_id = a.vendor_id
+GROUP BY a.vendor_id
+"""

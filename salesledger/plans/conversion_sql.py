@@ -110,3 +110,34 @@ SELECT customer_currency,
 FROM carried
 GROUP BY customer_currency
 """
+
+CONSOLIDATE_LEGACY_UNLABELLED_SQL = TYPED_SALE_LINES_SQL + r"""
+SELECT title, version, units, developer_proceeds, date, customer_currency, country_code,
+       apple_id, customer_price, eur_amount, subscription, period
+FROM (
+    SELECT DISTINCT layout, title, version, units, developer_proceeds, sale_date AS date,
+           customer_currency, country_code, apple_id, customer_price, eur_amount, subscription,
+           period
+    FROM labelled
+    WHERE layout IN ('v1', 'v2')
+)
+"""
+
+RECONCILE_PUBLISHED_SALES_SQL = TYPED_SALE_LINES_SQL + r"""
+, lines_per AS (
+    SELECT layout, sale_date AS date, count(*) AS archive_lines FROM sales GROUP BY 1, 2
+), joined_per AS (
+    SELECT layout, sale_date AS date, count(*) AS joined_rows FROM carried GROUP BY 1, 2
+), published_per AS (
+    SELECT layout, date, count(*) AS published_rows FROM (
+        SELECT DISTINCT layout, title, version, product_type, units, developer_proceeds,
+               sale_date AS date, customer_currency, country_code, apple_id, customer_price,
+               eur_amount, subscription, period
+        FROM labelled
+    ) GROUP BY 1, 2
+)
+SELECT l.layout, l.date, l.archive_lines, j.joined_rows, coalesce(p.published_rows, 0) AS published_rows
+FROM lines_per l
+JOIN joined_per j ON j.layout = l.layout AND j.date IS NOT DISTINCT FROM l.date
+LEFT JOIN published_per p ON p.layout = l.layout AND p.date IS NOT DISTINCT FROM l.date
+"""

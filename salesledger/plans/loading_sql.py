@@ -21,3 +21,11 @@ SELECT product_types,
        count(*) AS lines
 FROM archive GROUP BY product_types
 """
+
+UNPARSEABLE_REPORT_DATES_SQL = ARCHIVE_LINES_SQL + r"""
+SELECT file_path, line_no, begin_date
+FROM archive
+WHERE begin_date IS NULL
+   OR NOT regexp_matches(begin_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+   OR try_strptime(begin_date, '%m/%d/%Y') IS NULL
+"""

@@ -121,3 +121,19 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, customer_currency, coun
        count(eur_amount) / count(*) AS converted_share
 FROM sales GROUP BY 1, 2
 """
+
+MONTHLY_UNITS_PIVOT_SQL = _SALES + r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       coalesce(sum(units) FILTER (WHERE product_type = 'In-App Purchase'), 0) AS in_app_purchase,
+       coalesce(sum(units) FILTER (WHERE product_type = 'Restore In-App Purchase'), 0) AS restore_in_app_purchase,
+       coalesce(sum(units) FILTER (WHERE product_type = 'IPhone IPod Download'), 0) AS iphone_ipod_download,
+       coalesce(sum(units) FILTER (WHERE product_type = 'Download'), 0) AS download,
+       coalesce(sum(units) FILTER (WHERE product_type = 'IPad Download'), 0) AS ipad_download,
+       coalesce(sum(units) FILTER (WHERE product_type = 'Re-Download'), 0) AS re_download,
+       coalesce(sum(units) FILTER (WHERE product_type = 'IPad Re-Download'), 0) AS ipad_re_download,
+       coalesce(sum(units) FILTER (WHERE product_type = 'IPhone IPod Update'), 0) AS iphone_ipod_update,
+       coalesce(sum(units) FILTER (WHERE product_type = 'Update'), 0) AS update,
+       coalesce(sum(units) FILTER (WHERE product_type = 'IPad Update'), 0) AS ipad_update,
+       coalesce(sum(units) FILTER (WHERE product_type = 'Unknown'), 0) AS unknown
+FROM sales GROUP BY 1
+"""

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report-store audits, used by the tests."""
 
+from salesledger.plans.archive_stats_sql import ARCHIVE_LINES_SQL
 from salesledger.plans.backfill_sql import STORED_FILES_SQL
 
 _DATA_LINES_SQL = r"""
@@ -66,3 +67,15 @@ SELECT f.file_path, f.layout, f.report_day, f.day_layout, coalesce(c.data_lines,
 FROM f LEFT JOIN (""" + _DATA_LINES_SQL + r""") c ON c.file_path = f.file_path
 WHERE f.layout <> f.day_layout
 """
+
+LATE_LINES_SQL = ARCHIVE_LINES_SQL + r"""
+, dated AS (
+    SELECT file_path, line_no, report_day,
+           CASE WHEN regexp_matches(begin_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+                THEN CAST(try_strptime(begin_date, '%m/%d/%Y') AS DATE) END AS sale_date
+    FROM archive
+)
+SELECT file_path, line_no, report_day, sale_date,
+       CAST(report_day - sale_date AS INTEGER) AS days_before
+FROM dated WHERE sale_date <> report_day
+"""
