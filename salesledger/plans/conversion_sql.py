@@ -141,3 +141,122 @@ FROM lines_per l
 JOIN joined_per j ON j.layout = l.layout AND j.date IS NOT DISTINCT FROM l.date
 LEFT JOIN published_per p ON p.layout = l.layout AND p.date IS NOT DISTINCT FROM l.date
 """
+
+# The same lines with money read as whole units, truncated toward zero.
+TYPED_WHOLE_UNIT_LINES_SQL = TYPED_SALE_LINES_SQL.replace(
+    "CAST(f[9] AS DECIMAL(18, 2))", "CAST(trunc(CAST(f[9] AS DECIMAL(18, 2))) AS DECIMAL(18, 2))"
+).replace(
+    "CAST(f[16] AS DECIMAL(18, 2))", "CAST(trunc(CAST(f[16] AS DECIMAL(18, 2))) AS DECIMAL(18, 2))"
+)
+
+CONSOLIDATE_SALES_WHOLE_UNITS_SQL = TYPED_WHOLE_UNIT_LINES_SQL + r"""
+SELECT title, version, product_type, units, developer_proceeds, date, customer_currency,
+       country_code, apple_id, customer_price, eur_amount, subscription, period
+FROM (
+    SELECT DISTINCT layout, title, version, product_type, units, developer_proceeds,
+           sale_date AS date, customer_currency, country_code, apple_id, customer_price,
+           eur_amount, subscription, period
+    FROM labelled
+)
+"""
+
+# Brute force as-of rate: the latest non-NULL quote on or before each (currency, date).
+_AS_OF_CTE = r"""
+, keys AS (SELECT DISTINCT customer_currency, sale_date FROM sales),
+candidates AS (
+    SELECT k.customer_currency, k.sale_date, q.rate,
+           row_number() OVER (PARTITION BY k.customer_currency, k.sale_date
+                              ORDER BY q.ts DESC, q.rate DESC) AS rn
+    FROM keys k
+    JOIN quotes q ON q.currency = k.customer_currency AND q.rate_day <= k.sale_date
+                 AND q.rate IS NOT NULL
+), as_of AS (
+    SELECT customer_currency, sale_date, rate AS asof_rate FROM candidates WHERE rn = 1
+)
+"""
+
+CONSOLIDATE_SALES_AS_OF_SQL = TYPED_SALE_LINES_SQL + _AS_OF_CTE + r"""
+SELECT title, version, product_type, units, developer_proceeds, date, customer_currency,
+       country_code, apple_id, customer_price, eur_amount, subscription, period
+FROM (
+    SELECT DISTINCT s.layout, s.title, s.version,
+           CASE s.product_types
+               WHEN 'IAY' THEN 'In-App Purchase'
+               WHEN '3F' THEN 'Re-Download'
+               WHEN '3T' THEN 'IPad Re-Download'
+               WHEN '1F' THEN 'Download'
+               WHEN '7' THEN 'IPhone IPod Update'
+               WHEN '1' THEN 'IPhone IPod Download'
+               WHEN 'IA3' THEN 'Restore In-App Purchase'
+               WHEN '7F' THEN 'Update'
+               WHEN 'IA1' THEN 'In-App Purchase'
+               WHEN '1T' THEN 'IPad Download'
+               WHEN '7T' THEN 'IPad Update'
+               ELSE 'Unknown'
+           END AS product_type,
+           s.units, s.developer_proceeds, s.sale_date AS date, s.customer_currency,
+           s.country_code, s.apple_id, s.customer_price,
+           s.units * (CAST(s.customer_price AS DOUBLE) / a.asof_rate) + 0.0 AS eur_amount,
+           s.subscription, s.period
+    FROM sales s
+    LEFT JOIN as_of a ON a.customer_currency = s.customer_currency AND a.sale_date = s.sale_date
+)
+"""
+
+COMPARE_RATE_METHODS_SQL = TYPED_SALE_LINES_SQL + _AS_OF_CTE + r"""
+, lines_per AS (
+    SELECT layout, sale_date, customer_currency, count(*) AS lines FROM sales GROUP BY 1, 2, 3
+), rows_per AS (
+    SELECT c.layout, c.sale_date, c.customer_currency,
+           count(*) AS flagship_rows,
+           count(*) FILTER (WHERE c.effective_rate IS NULL) AS flagship_null,
+           count(*) FILTER (WHERE c.effective_rate IS DISTINCT FROM a.asof_rate) AS differing_rows
+    FROM carried c
+    LEFT JOIN as_of a ON a.customer_currency = c.customer_currency AND a.sale_date = c.sale_date
+    GROUP BY 1, 2, 3
+), asof_per AS (
+    SELECT s.layout, s.sale_date, s.customer_currency,
+           count(*) FILTER (WHERE a.asof_rate IS NULL) AS asof_null
+    FROM sales s
+    LEFT JOIN as_of a ON a.customer_currency = s.customer_currency AND a.sale_date = s.sale_date
+    GROUP BY 1, 2, 3
+)
+SELECT l.layout, l.sale_date AS date, l.customer_currency, l.lines, r.flagship_rows,
+       r.flagship_null, p.asof_null, r.differing_rows
+FROM lines_per l
+JOIN rows_per r ON r.layout = l.layout AND r.sale_date IS NOT DISTINCT FROM l.sale_date
+               AND r.customer_currency IS NOT DISTINCT FROM l.customer_currency
+JOIN asof_per p ON p.layout = l.layout AND p.sale_date IS NOT DISTINCT FROM l.sale_date
+               AND p.customer_currency IS NOT DISTINCT FROM l.customer_currency
+"""
+
+DISTINCT_LOSS_AUDIT_SQL = TYPED_SALE_LINES_SQL + r"""
+, grouped AS (
+    SELECT layout, title, version,
+           CASE product_types
+               WHEN 'IAY' THEN 'In-App Purchase'
+               WHEN '3F' THEN 'Re-Download'
+               WHEN '3T' THEN 'IPad Re-Download'
+               WHEN '1F' THEN 'Download'
+               WHEN '7' THEN 'IPhone IPod Update'
+               WHEN '1' THEN 'IPhone IPod Download'
+               WHEN 'IA3' THEN 'Restore In-App Purchase'
+               WHEN '7F' THEN 'Update'
+               WHEN 'IA1' THEN 'In-App Purchase'
+               WHEN '1T' THEN 'IPad Download'
+               WHEN '7T' THEN 'IPad Update'
+               ELSE 'Unknown'
+           END AS product_type,
+           units, developer_proceeds, sale_date AS date, customer_currency, country_code,
+           apple_id, customer_price, subscription, period, line
+    FROM sales
+)
+SELECT layout, title, version, product_type, units, developer_proceeds, date,
+       customer_currency, country_code, apple_id, customer_price, subscription, period,
+       count(*) AS lines, count(DISTINCT line) AS distinct_texts,
+       CAST(units AS BIGINT) * (count(*) - 1) AS units_dropped
+FROM grouped
+GROUP BY layout, title, version, product_type, units, developer_proceeds, date,
+         customer_currency, country_code, apple_id, customer_price, subscription, period
+HAVING count(*) >= 2
+"""
