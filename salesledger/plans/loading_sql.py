@@ -29,3 +29,58 @@ WHERE begin_date IS NULL
    OR NOT regexp_matches(begin_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
    OR try_strptime(begin_date, '%m/%d/%Y') IS NULL
 """
+
+# Report columns by position: name, kind and declared width in bytes.
+_COLUMN_SPECS_SQL = r"""
+spec(pos, name, kind, width) AS (VALUES
+    (1, 'provider', 'text', 10), (2, 'provider_country', 'text', 5), (3, 'sku', 'text', 100),
+    (4, 'developer', 'text', 200), (5, 'title', 'text', 200), (6, 'version', 'text', 10),
+    (7, 'product_types', 'text', 20), (8, 'units', 'int', 0), (9, 'developer_proceeds', 'money', 0),
+    (10, 'begin_date', 'text', 20), (11, 'end_date', 'text', 20), (12, 'customer_currency', 'text', 5),
+    (13, 'country_code', 'text', 5), (14, 'country_proceeds', 'text', 5), (15, 'apple_id', 'text', 40),
+    (16, 'customer_price', 'money', 0), (17, 'promo_code', 'text', 20), (18, 'parent_id', 'int', 0),
+    (19, 'subscription', 'text', 20), (20, 'period', 'text', 20), (21, 'category', 'text', 15),
+    (22, 'cmb', 'text', 10), (23, 'device', 'text', 10), (24, 'supported_platforms', 'text', 15),
+    (25, 'proceeds_reason', 'text', 100), (26, 'preserved_pricing', 'text', 250), (27, 'client', 'text', 250)
+)
+"""
+
+LOAD_VIOLATIONS_SQL = "WITH " + _COLUMN_SPECS_SQL + r""",
+named AS (
+    SELECT file_path, line_no, string_split(line, chr(9)) AS f,
+           CAST(strptime(nullif(replace(regexp_extract(file_path,
+                '(?:^|/)S_D_([^/]+)_([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\.txt\.gz$', 2), '-', ''), ''),
+                '%Y%m%d') AS DATE) AS name_day
+    FROM report_lines WHERE line_no > 1
+), laid AS (
+    SELECT *, CASE
+        WHEN starts_with(file_path, 'archive/old_files/') THEN 'v1'
+        WHEN starts_with(file_path, 'archive/new_files/') THEN 'v2'
+        WHEN starts_with(file_path, 'archive/new_files_2/') THEN 'v3'
+        WHEN starts_with(file_path, 'archive/new_files_3/') THEN 'v4'
+        WHEN starts_with(file_path, 'inbox/') AND name_day <= DATE '2015-10-25' THEN 'v1'
+        WHEN starts_with(file_path, 'inbox/') AND name_day <= DATE '2016-06-13' THEN 'v2'
+        WHEN starts_with(file_path, 'inbox/') AND name_day <= DATE '2016-09-11' THEN 'v3'
+        WHEN starts_with(file_path, 'inbox/') AND name_day IS NOT NULL THEN 'v4'
+    END AS layout
+    FROM named
+), counted AS (
+    SELECT *, CASE layout WHEN 'v1' THEN 22 WHEN 'v2' THEN 24 WHEN 'v3' THEN 25 ELSE 27 END AS n
+    FROM laid WHERE layout IS NOT NULL
+)
+SELECT file_path, line_no, layout, '*' AS "column", CAST(len(f) AS VARCHAR) AS value,
+       'field_count' AS reason
+FROM counted WHERE len(f) <> n
+UNION ALL
+SELECT c.file_path, c.line_no, c.layout, s.name AS "column", c.f[s.pos] AS value,
+       CASE WHEN s.kind = 'text' THEN 'width' ELSE 'type' END AS reason
+FROM counted c JOIN spec s ON s.pos <= c.n
+WHERE len(c.f) = c.n AND (
+    (s.kind = 'text' AND strlen(c.f[s.pos]) > s.width)
+    OR (s.kind = 'int' AND c.f[s.pos] NOT IN ('', '\N')
+        AND (NOT regexp_matches(c.f[s.pos], '^-?[0-9]+$') OR TRY_CAST(c.f[s.pos] AS INTEGER) IS NULL))
+    OR (s.kind = 'money' AND c.f[s.pos] NOT IN ('', '\N')
+        AND (NOT regexp_matches(c.f[s.pos], '^-?[0-9]+(\.[0-9]{1,2})?$')
+             OR TRY_CAST(c.f[s.pos] AS DECIMAL(18, 2)) IS NULL))
+)
+"""

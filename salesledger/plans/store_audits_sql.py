@@ -2,6 +2,7 @@
 
 from salesledger.plans.archive_stats_sql import ARCHIVE_LINES_SQL
 from salesledger.plans.backfill_sql import STORED_FILES_SQL
+from salesledger.plans.loading_sql import LOAD_VIOLATIONS_SQL
 
 _DATA_LINES_SQL = r"""
 SELECT file_path, count(*) FILTER (WHERE line_no > 1) AS data_lines
@@ -79,3 +80,22 @@ SELECT file_path, line_no, report_day, sale_date,
        CAST(report_day - sale_date AS INTEGER) AS days_before
 FROM dated WHERE sale_date <> report_day
 """
+
+VALIDATE_INBOX_DELIVERIES_SQL = r"""
+WITH violations AS (""" + LOAD_VIOLATIONS_SQL + r"""),
+bad AS (SELECT file_path, count(DISTINCT line_no) AS bad_lines FROM violations GROUP BY file_path),
+counts AS (""" + _DATA_LINES_SQL + r"""),
+files AS (""" + STORED_FILES_SQL + r""")
+SELECT f.file_path, f.vendor_number, f.report_day,
+       CASE WHEN f.report_day <= DATE '2015-10-25' THEN 'v1'
+            WHEN f.report_day <= DATE '2016-06-13' THEN 'v2'
+            WHEN f.report_day <= DATE '2016-09-11' THEN 'v3'
+            WHEN f.report_day IS NOT NULL THEN 'v4' END AS layout,
+       coalesce(c.data_lines, 0) AS data_lines, coalesce(b.bad_lines, 0) AS bad_lines,
+       CASE WHEN f.size_bytes = 0 THEN 'empty'
+            WHEN coalesce(b.bad_lines, 0) > 0 THEN 'bad' ELSE 'clean' END AS verdict
+FROM files f
+LEFT JOIN counts c ON c.file_path = f.file_path
+LEFT JOIN bad b ON b.file_path = f.file_path
+WHERE starts_with(f.file_path, 'inbox/')
+"""
