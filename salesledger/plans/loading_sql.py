@@ -84,3 +84,67 @@ WHERE len(c.f) = c.n AND (
              OR TRY_CAST(c.f[s.pos] AS DECIMAL(18, 2)) IS NULL))
 )
 """
+
+SCAN_REPORTS_SQL = r"""
+SELECT file_path, line_no, len(string_split(line, chr(9))) AS field_count,
+       string_split(line, chr(9)) AS fields
+FROM report_lines
+WHERE line_no > 1 AND starts_with(file_path, 'archive/')
+"""
+
+# Every archive data line with all report columns typed.
+TYPED_REPORT_LINES_SQL = r"""
+WITH split_lines AS (
+    SELECT file_path, line_no, string_split(line, chr(9)) AS f
+    FROM report_lines
+    WHERE line_no > 1 AND starts_with(file_path, 'archive/')
+)
+SELECT
+    file_path, line_no,
+    CASE
+        WHEN starts_with(file_path, 'archive/old_files/') THEN 'v1'
+        WHEN starts_with(file_path, 'archive/new_files/') THEN 'v2'
+        WHEN starts_with(file_path, 'archive/new_files_2/') THEN 'v3'
+        WHEN starts_with(file_path, 'archive/new_files_3/') THEN 'v4'
+    END AS layout,
+    CAST(strptime(replace(regexp_extract(file_path,
+        '(?:^|/)S_D_([^/]+)_([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\.txt\.gz$', 2), '-', ''),
+        '%Y%m%d') AS DATE) AS report_day,
+    nullif(f[1], '\N') AS provider,
+    nullif(f[2], '\N') AS provider_country,
+    nullif(f[3], '\N') AS sku,
+    nullif(f[4], '\N') AS developer,
+    nullif(f[5], '\N') AS title,
+    nullif(f[6], '\N') AS version,
+    nullif(f[7], '\N') AS product_types,
+    CASE WHEN f[8] IN ('', '\N') THEN NULL ELSE CAST(f[8] AS INTEGER) END AS units,
+    CASE WHEN f[9] IN ('', '\N') THEN NULL ELSE CAST(f[9] AS DECIMAL(18, 2)) END AS developer_proceeds,
+    nullif(f[10], '\N') AS begin_date,
+    nullif(f[11], '\N') AS end_date,
+    nullif(f[12], '\N') AS customer_currency,
+    nullif(f[13], '\N') AS country_code,
+    nullif(f[14], '\N') AS country_proceeds,
+    nullif(f[15], '\N') AS apple_id,
+    CASE WHEN f[16] IN ('', '\N') THEN NULL ELSE CAST(f[16] AS DECIMAL(18, 2)) END AS customer_price,
+    nullif(f[17], '\N') AS promo_code,
+    CASE WHEN f[18] IN ('', '\N') THEN NULL ELSE CAST(f[18] AS INTEGER) END AS parent_id,
+    nullif(f[19], '\N') AS subscription,
+    nullif(f[20], '\N') AS period,
+    nullif(f[21], '\N') AS category,
+    nullif(f[22], '\N') AS cmb,
+    nullif(f[23], '\N') AS device,
+    nullif(f[24], '\N') AS supported_platforms,
+    nullif(f[25], '\N') AS proceeds_reason,
+    nullif(f[26], '\N') AS preserved_pricing,
+    nullif(f[27], '\N') AS client
+FROM split_lines
+"""
+
+APP_VERSION_HISTORY_SQL = r"""
+SELECT apple_id, version, min(report_day) AS first_day, max(report_day) AS last_day,
+       count(*) AS lines, sum(units) AS units,
+       list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT NULL)) AS titles
+FROM (""" + TYPED_REPORT_LINES_SQL + r""")
+WHERE version IS NOT NULL AND version <> ''
+GROUP BY apple_id, version
+"""

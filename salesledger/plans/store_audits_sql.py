@@ -99,3 +99,30 @@ LEFT JOIN counts c ON c.file_path = f.file_path
 LEFT JOIN bad b ON b.file_path = f.file_path
 WHERE starts_with(f.file_path, 'inbox/')
 """
+
+RESTATED_DELIVERIES_SQL = r"""
+WITH files AS (""" + STORED_FILES_SQL + r"""),
+inbox AS (
+    SELECT file_path AS inbox_path, vendor_number, report_day,
+           CASE WHEN report_day <= DATE '2015-10-25' THEN 'v1'
+                WHEN report_day <= DATE '2016-06-13' THEN 'v2'
+                WHEN report_day <= DATE '2016-09-11' THEN 'v3'
+                ELSE 'v4' END AS layout
+    FROM files WHERE starts_with(file_path, 'inbox/') AND size_bytes > 0
+), pairs AS (
+    SELECT i.inbox_path, min(a.file_path) AS archive_path
+    FROM inbox i JOIN files a
+      ON a.layout = i.layout AND a.vendor_number = i.vendor_number
+     AND a.report_day = i.report_day AND a.size_bytes > 0
+    GROUP BY i.inbox_path
+), texts AS (
+    SELECT file_path, count(*) AS n, list_sort(list(line)) AS sorted_lines
+    FROM report_lines WHERE line_no > 1 GROUP BY file_path
+)
+SELECT p.inbox_path, p.archive_path, coalesce(ti.n, 0) AS inbox_lines,
+       coalesce(ta.n, 0) AS archive_lines,
+       coalesce(ti.sorted_lines, []) = coalesce(ta.sorted_lines, []) AS identical
+FROM pairs p
+LEFT JOIN texts ti ON ti.file_path = p.inbox_path
+LEFT JOIN texts ta ON ta.file_path = p.archive_path
+"""
