@@ -126,3 +126,34 @@ FROM pairs p
 LEFT JOIN texts ti ON ti.file_path = p.inbox_path
 LEFT JOIN texts ta ON ta.file_path = p.archive_path
 """
+
+CROSS_LAYOUT_DUPLICATES_SQL = r"""
+WITH files AS (""" + STORED_FILES_SQL + r"""),
+arch AS (
+    SELECT * FROM files
+    WHERE layout IS NOT NULL AND size_bytes > 0 AND vendor_number IS NOT NULL AND report_day IS NOT NULL
+), multi AS (
+    SELECT vendor_number, report_day, list_sort(list(DISTINCT layout)) AS layouts, count(*) AS files
+    FROM arch GROUP BY vendor_number, report_day
+    HAVING count(DISTINCT layout) >= 2
+), cut AS (
+    SELECT a.vendor_number, a.report_day, a.file_path,
+           array_to_string(string_split(l.line, chr(9))[1:22], chr(9)) AS c
+    FROM arch a
+    JOIN multi m ON m.vendor_number = a.vendor_number AND m.report_day = a.report_day
+    JOIN report_lines l ON l.file_path = a.file_path AND l.line_no > 1
+), per_file AS (
+    SELECT a.vendor_number, a.report_day, a.file_path,
+           coalesce(list_sort(list(c.c) FILTER (WHERE c.c IS NOT NULL)), []) AS sorted_cut,
+           count(c.c) AS n
+    FROM arch a
+    JOIN multi m ON m.vendor_number = a.vendor_number AND m.report_day = a.report_day
+    LEFT JOIN cut c ON c.file_path = a.file_path
+    GROUP BY a.vendor_number, a.report_day, a.file_path
+)
+SELECT m.vendor_number, m.report_day, m.layouts, m.files, sum(p.n) AS data_lines,
+       count(DISTINCT p.sorted_cut) = 1 AS same_sales
+FROM multi m
+JOIN per_file p ON p.vendor_number = m.vendor_number AND p.report_day = m.report_day
+GROUP BY m.vendor_number, m.report_day, m.layouts, m.files
+"""
