@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +45,12 @@ def saved(df: DataFrame) -> DataFrame:
 def broadcast_if_counted_small(saved_table: DataFrame, limit: int = 500_000) -> DataFrame:
     """Mark a saved table for broadcast when its counted rows are within ``limit``."""
     return broadcast_if_small(saved_table, saved_table.count(), limit)
+
+
+def text_parts(text: str, border: re.Pattern[str], size: int = 1_000_000) -> Iterator[str]:
+    """A long text in parts of about ``size`` characters, cut at matches of ``border``, which are left out."""
+    start = 0
+    while len(text) - start > size and (found := border.search(text, start + size)):
+        yield text[start : found.start()]
+        start = found.end()
+    yield text[start:]

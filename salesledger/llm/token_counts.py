@@ -18,27 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.llm.corpus import documents, text_bytes
+from salesledger.llm.corpus import documents, text_bytes, text_parts
 
 MODEL = "piece_bpe_32k.model"
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # A space after something else than a space starts a pre-token; the library
 # puts one in front of every text it encodes, so that space is left out.
 _BREAK = re.compile(f"(?<=[^ {WORD_START}])[ {WORD_START}]")
-# Longer texts are counted part by part.
-_PART = 1_000_000
 # Distinct pre-tokens that a task remembers before it starts afresh.
 _REMEMBERED = 500_000
 
 
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while len(text) - start > _PART and (found := _BREAK.search(text, start + _PART)):
-        yield text[start : found.start()]
-        start = found.end()
-    yield text[start:]
-
-
 class PieceCounter:
     """Counts a text's pieces from the counts of its pre-tokens."""
 
@@ -53,7 +43,7 @@ class PieceCounter:
     def count(self, text: str) -> int:
         if not text:
             return 0
-        return sum(self._count(part) for part in _parts(text))
+        return sum(self._count(part) for part in text_parts(text, _BREAK))
 
     def _count(self, part: str) -> int:
         frequencies = Counter(_BREAK.split(part))
