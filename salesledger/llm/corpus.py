@@ -54,3 +54,9 @@ def text_parts(text: str, border: re.Pattern[str], size: int = 1_000_000) -> Ite
         yield text[start : found.start()]
         start = found.end()
     yield text[start:]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling run wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

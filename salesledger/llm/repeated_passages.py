@@ -167,7 +167,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     the words from ``start`` up to ``end``. All documents that share a passage
     are listed, each with its own place. Repeats within one text, and rows with
     equal texts and ids, are no repeats across documents. Missing, empty and
-    shorter texts have none.
+    shorter texts have none. Of a long stretch of one word repeated on the
+    spot only the ends are covered.
     """
     texts = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("version"), F.col("text").cast("binary").alias("text")
