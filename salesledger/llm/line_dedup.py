@@ -97,7 +97,8 @@ def _unpacked(words: str) -> Column:
 
 
 def with_kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with ``lines``, ``kept_lines``: all lines, and those that the bitmaps keep."""
+    """doc_id and text of ``docs`` with ``lines``, ``kept_lines``: all lines, and those that the bitmaps keep."""
+    docs = docs.select("doc_id", "text")
     named = bitmaps.select(F.col("doc_id").alias("map_id"), F.col("version").alias("map_version"), "words")
     joined = docs.join(
         named.hint("shuffle_hash"),

@@ -103,10 +103,9 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return rows.join(named, rows["source"].eqNullSafe(named["mixed_source"])).drop("mixed_source")
 
 
-def copies(plan: str = "") -> Column:
-    """How often a document is taken; ``plan`` leads to the columns of its source's plan."""
-    once_more = _chance(F.col("doc_id"), F.col(f"{plan}seed")) < F.col(f"{plan}fraction")
-    return F.col(f"{plan}whole") + F.when(once_more, 1).otherwise(0)
+def copies() -> Column:
+    """How often a document with its source's plan is taken."""
+    return F.col("whole") + F.when(_chance(F.col("doc_id"), F.col("seed")) < F.col("fraction"), 1).otherwise(0)
 
 
 def size_facts(docs: DataFrame) -> DataFrame:
@@ -121,11 +120,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     stays empty. Texts are not moved between tasks.
     """
     plan = mixing_plan(size_facts(docs), weights, share, most)
-    nested = plan.select(F.col("source").alias("mixed_source"), F.struct(*plan.columns).alias("mixing_plan"))
-    joined = docs.join(nested, docs["source"].eqNullSafe(nested["mixed_source"]))
-    return joined.withColumn("mixing_copy", F.explode(F.array_repeat(F.lit(0), copies("mixing_plan.")))).select(
-        *docs.columns
-    )
+    # The document stays whole in one column, so its names can't clash with the plan's.
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    taken = _with_source(rows, plan).select("document", F.explode(F.array_repeat(F.lit(0), copies())))
+    return taken.select("document.*")
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

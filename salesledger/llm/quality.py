@@ -176,9 +176,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     share = min(1.0, sample / max(usable.count(), 1))
     drawn = usable.where(F.pmod(F.xxhash64(F.lit("sample"), "labelled_id"), F.lit(1_000_000)) < share * 1_000_000)
     rows = (
-        docs.where(F.octet_length("text") <= LONGEST_SAMPLE_BYTES)
+        docs.select("doc_id", "text")
+        .where(F.octet_length("text") <= LONGEST_SAMPLE_BYTES)
         .join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
-        .select("doc_id", "text", "quality")
         .toPandas()
         .sort_values(["doc_id", "text"])
     )
