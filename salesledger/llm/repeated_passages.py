@@ -28,6 +28,8 @@ RUN = 16
 WINDOW = LEAST_WORDS - RUN + 1
 # Suffixes before and after it that each suffix is compared with.
 NEIGHBOURS = 4
+# Upper bound of the runs that are looked up without a shuffle.
+MOST_FREQUENT = 10_000
 _BEFORE = LEAST_WORDS - RUN
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,13 +178,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, version long"
     places = saved(texts.mapInArrow(_find_places, f"{key}, run long, place int"))
-    shared = (
-        places.groupBy("run")
-        .agg(F.min("version").alias("low"), F.max("version").alias("high"))
-        .where("low != high")
-        .select("run")
-    )
-    wanted = places.join(shared, "run").groupBy("version").agg(F.collect_set("place").alias("places"))
+    wanted = shared_places(places).groupBy("version").agg(F.collect_set("place").alias("places"))
     suffixes = saved(
         texts.join(wanted.hint("shuffle_hash"), "version").mapInArrow(_suffixes, f"{key}, place int, after binary, before binary")
     )
@@ -195,6 +191,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return joined_spans(compared.union(between).where("after is null").select("doc_id", "version", "start", "end"))
 
 
+def shared_places(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` whose run another document has, too.
+
+    Runs with more than a 10,000th of all places, which can't be 10,000, are
+    looked up without a shuffle; so a run that most documents share burdens no
+    single task.
+    """
+    runs = saved(
+        places.groupBy("run")
+        .agg(F.min("version").alias("low"), F.max("version").alias("high"), F.count(F.lit(1)).alias("times"))
+        .where("low != high")
+        .select("run", "times")
+    )
+    frequent = F.col("times") > places.count() / MOST_FREQUENT
+    common, others = F.broadcast(runs.where(frequent)), runs.where(~frequent)
+    rare = places.join(common, "run", "left_anti").join(others, "run", "left_semi")
+    return places.join(common, "run", "left_semi").union(rare)
+
+
 def joined_spans(spans: DataFrame) -> DataFrame:
     """Overlapping and touching spans of a document (doc_id, version) as one."""
     in_order = Window.partitionBy("version").orderBy("start", "end")
