@@ -142,25 +142,25 @@ def coverage(accounts: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def replay_counts(
+_NEVER = dt.date(9999, 12, 31)
+
+
+def replay_days(
     accounts: DataFrame,
     files: DataFrame,
-    broken_files: DataFrame,
+    deliveries: DataFrame,
     first_run: dt.date,
     last_run: dt.date,
     start: dt.date = BACKFILL_START,
 ) -> DataFrame:
-    """Day-status counts and landing outcomes of the daily job run once per day.
-
-    Run ``r`` sees the files written before ``r`` at midnight plus the
-    reports earlier runs filed; it files every ready, clean delivery and
-    rejects broken ones (``broken_files`` lists their paths). Instead of
-    running the job once per day, each account-day's history across the runs
-    is derived in one pass: the run from which it is expected, from which its
-    archive file is visible, from which its delivery is visible, and so the
-    run in which it is first ready and, when the delivery is clean, filed;
-    later runs see it landed. Each status interval becomes a +1 and a -1
-    event; per-run counts are running sums of events over the run calendar.
+    """Each expected account-day's history over the daily runs from ``first_run`` to ``last_run``.
+
+    Run ``r`` sees the files written before ``r`` at midnight plus the reports
+    earlier runs filed; it files every ready, clean delivery and rejects broken
+    ones (``deliveries``: inbox_path, data_lines, broken). Instead of running
+    the job once per day, this derives in one pass the run from which a day is
+    expected (``first``), the run that finds its delivery ready (``ready_from``)
+    and the run from which it counts as landed (``landed_from``).
     """
     expected = route_days(expected_days(accounts, start, last_run))
     landed = (
@@ -171,30 +171,53 @@ def replay_counts(
     )
     inbox = (
         files.where((F.col("size_bytes") > 0) & C.is_inbox("file_path"))
-        .join(broken_files.select(F.col("file_path").alias("_bad")), F.col("file_path") == F.col("_bad"), "left")
+        .withColumnRenamed("file_path", "inbox_path")
+        .join(deliveries, "inbox_path", "left")
         .select(
-            F.col("file_path").alias("_inbox"),
+            "inbox_path",
             F.date_add(F.to_date("modified_at"), 1).alias("inbox_from"),
-            F.col("_bad").isNull().alias("clean"),
+            F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
+            (~F.coalesce("broken", F.lit(False))).alias("clean"),
         )
     )
     days = (
         expected.withColumn("inbox_path", inbox_path("vendor_number", "report_day"))
         .join(landed, ["layout", "vendor_number", "report_day"], "left")
-        .join(inbox, F.col("inbox_path") == F.col("_inbox"), "left")
+        .join(inbox, "inbox_path", "left")
     )
-    never = F.lit(dt.date(9999, 12, 31))
+    never = F.lit(_NEVER)
     first = F.greatest(F.date_add("report_day", 1), F.lit(first_run))
     ready_from = F.greatest(first, F.col("inbox_from"))
     ready_from = F.when(
         F.col("inbox_from").isNotNull() & (ready_from < F.coalesce("archive_from", never)), ready_from
     )
-    staged = days.select(first.alias("first"), "archive_from", ready_from.alias("ready_from"), "clean")
+    staged = days.withColumn("first", first).withColumn("ready_from", ready_from)
     filed_next = F.when(F.col("clean") & F.col("ready_from").isNotNull(), F.date_add("ready_from", 1))
     landed_from = F.least(F.coalesce("archive_from", never), F.coalesce(filed_next, never))
-    timed = staged.select(
-        "first", "ready_from", "clean", F.greatest(landed_from, F.col("first")).alias("landed_from")
+    return staged.withColumn("landed_from", F.greatest(landed_from, F.col("first")))
+
+
+def replay_outcomes(days: DataFrame, last_run: dt.date) -> DataFrame:
+    """The landing outcome of each delivery, with the midnight of the run that first judged it."""
+    return days.where(F.col("ready_from") <= F.lit(last_run)).select(
+        "vendor_id",
+        "report_day",
+        "layout",
+        "inbox_path",
+        C.archive_key("layout", "vendor_number", "report_day").alias("archive_path"),
+        F.when(F.col("clean"), F.lit("landed")).otherwise(F.lit("rejected")).alias("outcome"),
+        "data_lines",
+        F.col("ready_from").cast("timestamp_ntz").alias("filed_at"),
     )
+
+
+def replay_counts(timed: DataFrame, first_run: dt.date, last_run: dt.date) -> DataFrame:
+    """Day-status counts and landing outcomes of each daily run, from :func:`replay_days`.
+
+    Each status interval becomes a +1 and a -1 event; per-run counts are
+    running sums of events over the run calendar.
+    """
+    never = F.lit(_NEVER)
     ready_end = F.col("landed_from")
     intervals = F.array(
         F.struct(F.lit("expected").alias("m"), F.col("first").alias("a"), never.alias("b")),
@@ -226,7 +249,7 @@ def replay_counts(
     )
     metrics = ["expected", "landed", "ready", "unavailable", "newly_landed", "rejected"]
     per_run = events.groupBy("run_date").pivot("m", metrics).agg(F.sum("d"))
-    runs = accounts.sparkSession.range(1).select(
+    runs = timed.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first_run), F.lit(last_run))).alias("run_date")
     )
     # The run calendar has one row per run date, so one ordered window over it is small.

@@ -22,6 +22,7 @@ from salesledger.operators import backfill as B
 from salesledger.operators import reports as RP
 from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
+from salesledger.session import saved
 
 LANDED_LINES_SCHEMA = "file_path string, line_no int, line string"
 LANDED_FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -29,6 +30,16 @@ OUTCOME_SCHEMA = (
     "vendor_id bigint, report_day date, layout string, inbox_path string, archive_path string, "
     "outcome string, data_lines bigint"
 )
+VIOLATION_SCHEMA = (
+    "file_path string, line_no int, layout string, column string, value string, reason string"
+)
+# What each batch of the archive log holds. ``batch`` stays when batches are merged.
+BATCH_PARTS = {
+    "lines": LANDED_LINES_SCHEMA,
+    "files": LANDED_FILES_SCHEMA,
+    "outcomes": f"{OUTCOME_SCHEMA}, batch string",
+    "violations": VIOLATION_SCHEMA,
+}
 
 
 class StopRequested(RuntimeError):
@@ -48,17 +59,22 @@ class ReportStore:
     def landed_root(self) -> str:
         return f"{self.root}/landed"
 
-    @property
-    def outcomes_root(self) -> str:
-        return f"{self.root}/landing_outcomes"
+    def _filed(self, part: str) -> DataFrame:
+        return ST.read_all(self.spark, self.landed_root, BATCH_PARTS[part], part)
 
     def lines(self) -> DataFrame:
-        filed = ST.read_all(self.spark, self.landed_root, LANDED_LINES_SCHEMA, "lines")
-        return self.base_lines.unionByName(filed)
+        return self.base_lines.unionByName(self._filed("lines"))
 
     def files(self) -> DataFrame:
-        filed = ST.read_all(self.spark, self.landed_root, LANDED_FILES_SCHEMA, "files")
-        return self.base_files.unionByName(filed)
+        return self.base_files.unionByName(self._filed("files"))
+
+    def outcomes(self) -> DataFrame:
+        """Every landing and first rejection on record, with its batch."""
+        return self._filed("outcomes")
+
+    def violations(self) -> DataFrame:
+        """What broke the layout in rejected deliveries."""
+        return self._filed("violations")
 
 
 def run_timestamp(run_date: dt.date) -> F.Column:
@@ -66,6 +82,15 @@ def run_timestamp(run_date: dt.date) -> F.Column:
     return F.lit(f"{run_date.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
+def judged_deliveries(lines: DataFrame) -> DataFrame:
+    """(inbox_path, data_lines, broken) per delivered report that has data lines, in one pass over them."""
+    judged = RP.with_fields(RP.with_layout(RP.data_lines(lines, prefix=None)))
+    return judged.groupBy(F.col("file_path").alias("inbox_path")).agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.max(RP.is_broken(F.col("fields"), F.col("layout"))).alias("broken"),
+    )
+
+
 def landing_outcomes(
     store: ReportStore, accounts: DataFrame, start: dt.date, run_date: dt.date
 ) -> DataFrame:
@@ -78,20 +103,14 @@ def landing_outcomes(
     cand_lines = inbox_lines.join(
         ready.select(F.col("inbox_path").alias("file_path")), "file_path", "left_semi"
     )
-    # One pass over the candidates' lines: data lines and whether any breaks its layout.
-    judged = RP.with_fields(RP.with_layout(RP.data_lines(cand_lines, prefix=None)))
-    per_file = judged.groupBy(F.col("file_path").alias("_judged")).agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.max(RP.is_broken(F.col("fields"), F.col("layout"))).alias("_bad"),
-    )
-    out = ready.join(per_file, ready["inbox_path"] == per_file["_judged"], "left")
+    out = ready.join(judged_deliveries(cand_lines), "inbox_path", "left")
     return out.select(
         "vendor_id",
         "report_day",
         "layout",
         "inbox_path",
         C.archive_key("layout", "vendor_number", "report_day").alias("archive_path"),
-        F.when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit("rejected"))
+        F.when(F.coalesce(F.col("broken"), F.lit(False)), F.lit("rejected"))
         .otherwise(F.lit("landed"))
         .alias("outcome"),
         F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
@@ -107,43 +126,51 @@ def land_reports(
 ) -> DataFrame:
     """File every clean, ready inbox report into the archive; returns the outcomes.
 
-    The outcomes are written first, so they describe the store as it was
-    before this run; the filed lines and their file rows become visible in
-    one commit at the end.
-    A rerun finds the filed days landed and files nothing.
+    A rerun finds the filed days landed and the rejected deliveries on record,
+    and writes nothing.
+    """
+    outcomes = saved(landing_outcomes(store, accounts, start, run_date))
+    record_landings(store, outcomes.withColumn("filed_at", run_timestamp(run_date)), stop_at)
+    return outcomes
+
+
+def record_landings(store: ReportStore, outcomes: DataFrame, stop_at: str | None = None) -> None:
+    """Write one batch of the archive log for ``outcomes`` (with ``filed_at``).
+
+    The batch holds the landed reports' lines and file rows, the outcomes, and
+    the violations of deliveries that were not rejected before. It becomes
+    visible as a whole, by one commit record; without anything new there is none.
     """
     spark = store.spark
-    version = ST.new_version()
-    ST.write_and_commit(landing_outcomes(store, accounts, start, run_date), store.outcomes_root, version)
-    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(ST.version_path(store.outcomes_root, version))
-    landed = outcomes.where(F.col("outcome") == "landed").select("inbox_path", "archive_path")
-    if landed.isEmpty():
-        # Nothing to file: the archive log is left exactly as it was.
-        return outcomes
-    new_lines = (
-        store.lines()
-        .where(C.is_inbox("file_path"))
-        .join(landed, F.col("file_path") == F.col("inbox_path"))
-        .select(F.col("archive_path").alias("file_path"), "line_no", "line")
-    )
-    new_files = (
-        store.files()
-        .where(C.is_inbox("file_path"))
-        .join(landed, F.col("file_path") == F.col("inbox_path"))
-        .select(
-            F.col("archive_path").alias("file_path"),
-            "size_bytes",
-            run_timestamp(run_date).alias("modified_at"),
+    on_record = store.outcomes().where("outcome = 'rejected'").select("inbox_path").distinct()
+    new = saved(
+        outcomes.where("outcome = 'landed'").unionByName(
+            outcomes.where("outcome = 'rejected'").join(on_record, "inbox_path", "left_anti")
         )
     )
-    # Lines and files of one batch become visible together, through one commit record.
-    batch = ST.version_path(store.landed_root, version)
-    new_lines.write.mode("errorifexists").parquet(f"{batch}/lines")
-    new_files.write.mode("errorifexists").parquet(f"{batch}/files")
+    if new.isEmpty():
+        return
+    version = ST.new_version()
+    landed = new.where("outcome = 'landed'").select("inbox_path", "archive_path", "filed_at")
+    delivered = F.col("file_path") == F.col("inbox_path")
+    inbox_lines = store.lines().where(C.is_inbox("file_path"))
+    rejected = new.where("outcome = 'rejected'").select(F.col("inbox_path").alias("file_path"))
+    parts = {
+        "lines": inbox_lines.join(landed, delivered).select(
+            F.col("archive_path").alias("file_path"), "line_no", "line"
+        ),
+        "files": store.files().join(landed, delivered).select(
+            F.col("archive_path").alias("file_path"), "size_bytes", F.col("filed_at").alias("modified_at")
+        ),
+        "outcomes": new.drop("filed_at").withColumn("batch", F.lit(version)),
+        "violations": RP.load_violations(inbox_lines.join(rejected, "file_path", "left_semi")),
+    }
+    for part, rows in parts.items():
+        rows.write.mode("errorifexists").parquet(f"{ST.version_path(store.landed_root, version)}/{part}")
     if stop_at == "landing":
         raise StopRequested("stopped after writing filed reports, before committing them")
     ST.commit(spark, store.landed_root, version)
-    return outcomes
+    ST.merge_batches(spark, store.landed_root, BATCH_PARTS)
 
 
 def layout_columns(layout: str) -> list[str]:
@@ -186,7 +213,9 @@ def read_layout_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_layout_tables(spark: SparkSession, root: str, version: str) -> None:
-    ST.drop_version(spark, root, version)
+    """Drop the layout tables of this run and hide those that stopped runs left."""
+    left = [v for v in ST.committed_versions(spark, root) if v != version]
+    ST.drop_version(spark, root, version, dropped=left)
 
 
 SALES_SCHEMA = (
@@ -197,12 +226,17 @@ SALES_SCHEMA = (
 )
 
 
+# Published versions that stay readable, for readers who started on an older one.
+KEPT_VERSIONS = 3
+
+
 def publish(sales: DataFrame, root: str, stop_at: str | None = None) -> str:
     """Write a new version of the published table and switch readers to it."""
     version = ST.write_version(sales, root)
     if stop_at == "publishing":
         raise StopRequested("stopped after writing the new version, before switching to it")
-    ST.commit(sales.sparkSession, root, version)
+    older = ST.committed_versions(sales.sparkSession, root)
+    ST.commit(sales.sparkSession, root, version, dropped=older[: max(len(older) + 1 - KEPT_VERSIONS, 0)])
     return version
 
 
@@ -221,3 +255,37 @@ def read_published(spark: SparkSession, root: str, view: str | None = None) -> D
 def rebuild_sales(spark: SparkSession, layout_root: str, rates: DataFrame, keep_layout: bool = False) -> DataFrame:
     """The euro sales table from the current layout tables."""
     return S.consolidate(read_layout_tables(spark, layout_root), rates, keep_layout=keep_layout)
+
+
+MANIFEST_SCHEMA = "layout string, version string, batch string"
+
+
+def layout_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
+    """Per layout of a table published by layout: its current version and the last landing batch in it.
+
+    One short record per rebuilt layout and run; the newest one counts.
+    """
+    rows = ST.read_records(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    return {r["layout"]: (r["version"], r["batch"]) for r in sorted(rows, key=lambda r: r["version"])}
+
+
+def publish_layouts(sales: DataFrame, root: str, batches: dict[str, str]) -> None:
+    """Publish new rows of the layouts in ``batches`` (layout: last landing batch included).
+
+    Other layouts keep their files. One record switches all given layouts at once.
+    """
+    spark = sales.sparkSession
+    version = ST.new_version()
+    sales.write.partitionBy("layout").mode("errorifexists").parquet(ST.version_path(root, version))
+    rows = [(layout, version, batch) for layout, batch in batches.items()]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+
+
+def read_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of every layout, with their ``layout``."""
+    schema = f"layout string, {SALES_SCHEMA}"
+    found = spark.createDataFrame([], schema)
+    for layout, (version, _) in layout_versions(spark, root).items():
+        rows = spark.read.schema(schema).parquet(ST.version_path(root, version))
+        found = found.unionByName(rows.where(F.col("layout") == layout))
+    return found

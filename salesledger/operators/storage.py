@@ -45,17 +45,24 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
     return version
 
 
-def commit(spark: SparkSession, root: str, version: str, action: str = ADD) -> None:
-    """Append a commit record: ``add`` makes a written version visible, ``drop`` hides it."""
-    record = spark.createDataFrame(
-        [(version, action, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
+def commit(spark: SparkSession, root: str, version: str | None, action: str = ADD, dropped: list[str] = []) -> None:
+    """Append one commit record: ``add`` makes a written version visible, ``drop`` hides it.
+
+    ``dropped`` hides further versions in the same record, so that readers see
+    all of it or nothing.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = ([(version, action, now)] if version else []) + [(v, DROP, now) for v in dropped]
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root.rstrip('/')}/{COMMITS}"
     )
-    record.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
 
 
-def write_and_commit(df: DataFrame, root: str, version: str | None = None) -> str:
+def write_and_commit(df: DataFrame, root: str, version: str | None = None, keep: int | None = None) -> str:
+    """Write and show a version; with ``keep``, hide all but the newest ``keep`` versions."""
     version = write_version(df, root, version)
-    commit(df.sparkSession, root, version)
+    older = committed_versions(df.sparkSession, root)
+    commit(df.sparkSession, root, version, dropped=[] if keep is None else older[: max(len(older) + 1 - keep, 0)])
     return version
 
 
@@ -66,6 +73,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_records(spark: SparkSession, path: str, schema: str) -> list:
+    """All rows of a log of short records; none before the first."""
+    return spark.read.schema(schema).parquet(path).collect() if _exists(spark, path) else []
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version ids, oldest first (a small metadata read)."""
     log = f"{root.rstrip('/')}/{COMMITS}"
@@ -104,9 +116,38 @@ def read_all(
     return spark.read.schema(schema).parquet(*paths)
 
 
-def drop_version(spark: SparkSession, root: str, version: str) -> None:
-    """Hide a version this job wrote, then delete its folder."""
-    commit(spark, root, version, DROP)
+def merge_batches(
+    spark: SparkSession, root: str, parts: dict[str, str], most: int = 100
+) -> None:
+    """Rewrite an append log of more than ``most`` batches as one, part by part (name: schema).
+
+    One commit record shows the merged batch and hides the old ones.
+    """
+    versions = committed_versions(spark, root)
+    if len(versions) <= most:
+        return
+    merged = new_version()
+    for part, schema in parts.items():
+        read_all(spark, root, schema, part).write.mode("errorifexists").parquet(f"{version_path(root, merged)}/{part}")
+    commit(spark, root, merged, dropped=versions)
+
+
+def dropped_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders that no reader looks at any more.
+
+    A run deletes only what it wrote itself; folders hidden by later runs are
+    left to the storage's own retention rules, which can take this list.
+    """
+    log = f"{root.rstrip('/')}/{COMMITS}"
+    if not _exists(spark, log):
+        return []
+    rows = spark.read.schema(_COMMIT_SCHEMA).parquet(log).where(f"action = '{DROP}'").select("version").distinct()
+    return [path for r in rows.collect() if _exists(spark, path := version_path(root, r["version"]))]
+
+
+def drop_version(spark: SparkSession, root: str, version: str, dropped: list[str] = []) -> None:
+    """Hide a version that this run wrote, and any ``dropped`` ones, then delete the former's folder."""
+    commit(spark, root, version, DROP, dropped)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(version_path(root, version))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

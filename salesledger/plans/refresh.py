@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.layouts import BACKFILL_START
+from salesledger.functions import columns as C
+from salesledger.layouts import BACKFILL_START, BY_NAME
 from salesledger.operators import backfill as B
 from salesledger.operators import ledger as L
 from salesledger.operators import reports as RP
 from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
-from salesledger.session import work_dir
+from salesledger.session import saved, work_dir
 from salesledger.sources import tables as T
 
 # Session view name readers use for the published sales table.
@@ -152,31 +153,27 @@ def incremental_sales_refresh(
     """File new reports and recompute only the layouts that gained files.
 
     A filed day can change carried rates of later days in its layout, so a
-    layout is the unit of change: affected layouts are rebuilt in full and
-    replace their rows, other layouts' rows are kept. Without newly filed
-    reports nothing is rewritten.
+    layout is the unit of change. Each published layout remembers the last
+    landing batch it includes; one with later landings, also of a run that
+    stopped before publishing, is rebuilt in full. Other layouts' files are
+    left alone, and without newly filed reports nothing is written.
     """
     state = _state(spark, state_dir, "incremental")
     store = open_store(spark, tables_dir, state)
-    rates = T.exchange_rates(spark, tables_dir)
     published_root = f"{state}/published_by_layout"
-    if ST.current_version(spark, published_root) is None:
-        before = S.consolidate(RP.typed_report_lines(store.lines()), rates, keep_layout=True)
-        ST.write_and_commit(before, published_root)
-    outcomes = L.land_reports(store, T.accounts(spark, tables_dir), start, run_date)
-    affected = sorted(
-        r["layout"]
-        for r in outcomes.where(F.col("outcome") == "landed").select("layout").distinct().collect()
-    )
-    schema = "layout string, " + L.SALES_SCHEMA
-    if affected:
-        old = ST.read_current(spark, published_root, schema)
-        kept = old.where(~F.col("layout").isin(affected))
-        fresh = S.consolidate(
-            RP.typed_report_lines(store.lines(), layouts=tuple(affected)), rates, keep_layout=True
-        )
-        ST.write_and_commit(kept.unionByName(fresh), published_root)
-    return ST.read_current(spark, published_root, schema)
+    L.land_reports(store, T.accounts(spark, tables_dir), start, run_date)
+    # One row for each of the four layouts at most.
+    landed = store.outcomes().where("outcome = 'landed'").groupBy("layout").agg(F.max("batch").alias("batch")).collect()
+    latest = dict.fromkeys(BY_NAME, "") | {r["layout"]: r["batch"] for r in landed}
+    current = L.layout_versions(spark, published_root)
+    behind = {
+        layout: batch for layout, batch in latest.items() if layout not in current or current[layout][1] < batch
+    }
+    if behind:
+        typed = RP.typed_report_lines(store.lines(), layouts=tuple(behind))
+        sales = S.consolidate(typed, T.exchange_rates(spark, tables_dir), keep_layout=True)
+        L.publish_layouts(sales, published_root, behind)
+    return L.read_layouts(spark, published_root)
 
 
 REPLAY_FIRST_RUN = dt.date(2016, 6, 15)
@@ -188,19 +185,20 @@ def daily_refresh_replay(
     first_run: dt.date = REPLAY_FIRST_RUN,
     last_run: dt.date = B.DEFAULT_RUN_DATE,
     start: dt.date = BACKFILL_START,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The daily job replayed once per run date: what each run saw and filed.
 
     Each run sees the files written before its date plus what earlier runs
-    filed, so every run builds on the archive state the previous one left.
+    filed, so every run builds on the archive state the previous one left. The
+    reports of all runs are filed in one batch, each with its own run's date.
     """
-    lines = T.report_lines(spark, tables_dir)
-    broken = RP.load_violations(lines.where(F.col("file_path").startswith("inbox/")), prefix=None)
-    return B.replay_counts(
-        T.accounts(spark, tables_dir),
-        T.report_files(spark, tables_dir),
-        broken.select("file_path").distinct(),
-        first_run,
-        last_run,
-        start,
-    ).select("run_date", "expected", "landed", "ready", "unavailable", "newly_landed", "rejected")
+    store = open_store(spark, tables_dir, _state(spark, state_dir, "replay"))
+    deliveries = L.judged_deliveries(store.lines().where(C.is_inbox("file_path")))
+    days = saved(
+        B.replay_days(T.accounts(spark, tables_dir), store.files(), deliveries, first_run, last_run, start)
+    )
+    L.record_landings(store, B.replay_outcomes(days, last_run))
+    return B.replay_counts(days, first_run, last_run).select(
+        "run_date", "expected", "landed", "ready", "unavailable", "newly_landed", "rejected"
+    )

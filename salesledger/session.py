@@ -8,7 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution with skew splitting,
 # partial aggregation, and no UI server.
@@ -52,3 +52,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), "salesledger", *parts])
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder.
+
+    Later steps read the saved rows, also after executors are lost. Meant for
+    narrow or aggregated tables that several steps read.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint()
