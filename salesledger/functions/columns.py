@@ -30,7 +30,7 @@ PRODUCT_TYPE_LABELS: tuple[tuple[str, str], ...] = (
 )
 UNKNOWN_LABEL = "Unknown"
 
-_DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+_DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 SECONDS_PER_DAY = 86400
 
 

@@ -67,9 +67,14 @@ def matched_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def sale_keys(sales: DataFrame) -> DataFrame:
-    """Distinct (layout, customer_currency, sale_date) of the sales; NULL keys never match."""
+    """Distinct (layout, customer_currency, sale_date) of the sales; NULL keys never match.
+
+    The keys come out of a one-element ``explode``, which filters don't pass:
+    the sales below stay as the main join reads them, so both read one shuffle.
+    """
+    keys = F.explode(F.array(F.struct("layout", "customer_currency", "sale_date")))
     return (
-        sales.select("layout", "customer_currency", "sale_date")
+        sales.select(keys.alias("key")).select("key.*")
         .where(F.col("customer_currency").isNotNull() & F.col("sale_date").isNotNull())
         .distinct()
     )
@@ -173,6 +178,16 @@ def daily_rate_calendar(rates: DataFrame) -> DataFrame:
     )
 
 
+def join_calendar(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach ``calendar_rate``: the rate calendar's value for the sale's currency and date, if it has one."""
+    calendar = daily_rate_calendar(rates).select(
+        F.col("currency").alias("_c_currency"), F.col("day").alias("_c_day"), F.col("rate").alias("calendar_rate")
+    )
+    calendar = broadcast_if_small(calendar, bound=feed_bounds(rates)[1])
+    on_day = (F.col("customer_currency") == F.col("_c_currency")) & (F.col("sale_date") == F.col("_c_day"))
+    return sales.join(calendar, on_day, "left").drop("_c_currency", "_c_day")
+
+
 def join_as_of(sales: DataFrame, rates: DataFrame, calendar_bound: int | None = None) -> DataFrame:
     """Attach one rate per line: the latest non-NULL rate on or before its sale date.
 

@@ -64,12 +64,11 @@ def top_apps(monthly: DataFrame, k: int = 10) -> DataFrame:
 
 
 def country_share(sales: DataFrame) -> DataFrame:
-    months = _month(sales)
-    per = months.groupBy("month", "country_code").agg(F.sum("eur_amount").alias("eur_revenue"))
-    totals = months.groupBy("month").agg(F.sum("eur_amount").alias("_total"))
-    joined = per.join(totals, "month")
-    share = F.when(F.col("_total") != 0, F.col("eur_revenue") / F.col("_total"))
-    return joined.select("month", "country_code", "eur_revenue", share.alias("share"))
+    """Each country's share of its month; sales without a date are a month of their own."""
+    per = _month(sales).groupBy("month", "country_code").agg(F.sum("eur_amount").alias("eur_revenue"))
+    # One row per country, so a month's window stays small.
+    total = F.sum("eur_revenue").over(Window.partitionBy("month"))
+    return per.withColumn("share", F.when(total != 0, F.col("eur_revenue") / total))
 
 
 def product_type_mix(sales: DataFrame) -> DataFrame:

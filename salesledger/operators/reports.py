@@ -21,8 +21,8 @@ from salesledger.layouts import ARCHIVE_ROOT, BY_NAME, COLUMN_NAMES, MONEY_TYPE,
 
 FIELD_SEPARATOR = "\t"
 NULL_MARK = "\\N"
-_INT_PATTERN = r"^-?[0-9]+$"
-_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 TYPED_KEY_COLUMNS = ("file_path", "line_no", "layout", "report_day")
 
@@ -115,7 +115,7 @@ def is_broken(fields: Column, layout: Column) -> Column:
     """
     n = C.layout_field_count(layout)
     any_bad = F.coalesce(C.any_of([bad for _, _, _, bad in _field_problems(fields)]), F.lit(False))
-    return F.coalesce((F.size(fields) != n) | any_bad, F.lit(False))
+    return F.coalesce(n.isNotNull() & ((F.size(fields) != n) | any_bad), F.lit(False))
 
 
 def _spec(values: list) -> Column:
@@ -217,7 +217,11 @@ def type_lines(
         _typed_value(F.get(F.col("fields"), i), kind, whole_units).alias(name)
         for i, (name, kind, _) in enumerate(REPORT_COLUMNS)
     ]
-    return staged.select(*TYPED_KEY_COLUMNS, *typed, *keep)
+    # Reading the split fields keeps later filters on the layout behind the check,
+    # so a broken line of a layout that is filtered out still fails the load.
+    checked_layout = F.when(F.size("fields") > 0, F.col("layout")).alias("layout")
+    keys = [checked_layout if name == "layout" else name for name in TYPED_KEY_COLUMNS]
+    return staged.select(*keys, *typed, *keep)
 
 
 def archive_lines(lines: DataFrame, layouts: tuple[str, ...] | None = None) -> DataFrame:

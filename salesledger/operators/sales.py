@@ -1,8 +1,8 @@
 """The consolidated sales table: per-layout conversion to euros and de-duplication.
 
 Each layout is processed on its own but in one plan: the layout name rides
-along as a column, so the rate join, the carrying window and the
-de-duplication are keyed by it, and the four branches are one scan, one join
+along as a column, so the de-duplication, the rate join and the carrying
+window are keyed by it, and the four branches are one scan, one join
 and one aggregation instead of four.
 """
 
@@ -38,52 +38,39 @@ def with_sale_date(typed: DataFrame, strict: bool = True) -> DataFrame:
     return typed.withColumn("sale_date", parse("begin_date"))
 
 
-def sale_lines(typed: DataFrame) -> DataFrame:
-    """The typed columns the sales table needs, plus the layout and sale date."""
-    return with_sale_date(
-        typed.select(
-            "layout",
-            "title",
-            "version",
-            "product_types",
-            "units",
-            "developer_proceeds",
-            "begin_date",
-            "customer_currency",
-            "country_code",
-            "apple_id",
-            "customer_price",
-            "subscription",
-            "period",
-        )
-    )
-
+def sale_rows(typed: DataFrame, labelled: bool = True, counted: bool = False) -> DataFrame:
+    """The distinct published rows of each layout as they are before the conversion to euros.
 
-def project_sales(converted: DataFrame, labelled: bool = True) -> DataFrame:
-    """Narrow converted lines to the output columns, keeping ``layout``."""
-    cols = [
+    ``counted`` adds ``lines``, the number of lines behind each row.
+    """
+    rows = with_sale_date(typed).select(
         "layout",
         "title",
         "version",
         C.product_type("product_types").alias("product_type"),
         "units",
         "developer_proceeds",
-        F.col("sale_date").alias("date"),
+        "sale_date",
         "customer_currency",
         "country_code",
         "apple_id",
         "customer_price",
-        C.eur_amount("units", "customer_price", "effective_rate").alias("eur_amount"),
         "subscription",
         "period",
-    ]
-    out = converted.select(*cols)
-    return out if labelled else out.drop("product_type")
+    )
+    if not labelled:
+        rows = rows.drop("product_type")
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("lines")) if counted else rows.distinct()
 
 
-def distinct_sales(projected: DataFrame) -> DataFrame:
-    """Remove repeated rows within each layout; rows repeated across layouts stay."""
-    return projected.distinct()
+def distinct_sales(converted: DataFrame) -> DataFrame:
+    """Converted rows in the published columns, repeats within a layout removed.
+
+    Several quotes of a day can give a row the same amount more than once.
+    """
+    amount = C.eur_amount("units", "customer_price", "effective_rate").alias("eur_amount")
+    published = converted.withColumnRenamed("sale_date", "date").select("*", amount)
+    return published.select("layout", *[c for c in SALES_COLUMNS if c in published.columns]).distinct()
 
 
 def consolidate(
@@ -93,25 +80,25 @@ def consolidate(
     keep_layout: bool = False,
     method: str = "carry",
     rate_bound: int | None = None,
-    keys: DataFrame | None = None,
 ) -> DataFrame:
     """The euro sales table from typed archive lines of any set of layouts.
 
     ``method='carry'`` is the flagship conversion (every quote of the sale
     day, NULL quotes carried within the layout); ``method='as_of'`` uses the
     latest known rate on or before the sale date, one rate per line.
-    ``keys`` (layout, customer_currency, begin_date of the same lines) can
-    be given when they are cheaper to read than the typed lines.
+
+    Repeats are removed before the conversion, by the one large shuffle of
+    the plan: the keys for the rates and the rows to convert both read it, and
+    the rows stay where they are until the last repeats are gone.
     """
-    lines = sale_lines(typed)
+    rows = sale_rows(typed, labelled)
     if method == "carry":
-        key_lines = None if keys is None else with_sale_date(keys, strict=False)
-        converted = R.join_rates(lines, rates, rate_rows_bound=rate_bound, key_lines=key_lines)
+        converted = R.join_rates(rows, rates, rate_rows_bound=rate_bound)
     elif method == "as_of":
-        converted = R.join_as_of(lines, rates, calendar_bound=rate_bound)
+        converted = R.join_as_of(rows, rates, calendar_bound=rate_bound)
     else:
         raise ValueError(f"unknown rate method {method!r}")
-    out = distinct_sales(project_sales(converted, labelled=labelled))
+    out = distinct_sales(converted)
     return out if keep_layout else out.drop("layout")
 
 

@@ -9,6 +9,7 @@ from salesledger.functions import columns as C
 from salesledger.operators import rates as R
 from salesledger.operators import reports as RP
 from salesledger.operators.sales import with_sale_date
+from salesledger.session import saved
 from salesledger.sources import tables as T
 
 SUM_TYPE = "decimal(38,2)"
@@ -52,23 +53,32 @@ def app_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iap_units_by_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly in-app purchase units and local sales per parent app, with the parent's title."""
-    typed = _typed(spark, tables_dir)
-    per = (
-        _report_month(typed.where(F.col("parent_id").isNotNull()))
-        .groupBy("parent_id", "month", "customer_currency")
+    """Monthly in-app purchase units and local sales per parent app, with the parent's title.
+
+    The lines are summed once per app, parent, month and currency; the
+    parents' sales and the apps' titles both come from those sums.
+    """
+    sums = saved(
+        _report_month(_typed(spark, tables_dir))
+        .groupBy("apple_id", "parent_id", "month", "customer_currency")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("units").alias("units"),
             _local_sales().alias("sales"),
+            F.min("title").alias("title"),
         )
     )
-    titles = typed.groupBy(F.col("apple_id").alias("_parent")).agg(
-        F.min("title").alias("parent_title")
-    )
-    return per.join(titles, per["parent_id"].cast("string") == titles["_parent"], "left").drop(
-        "_parent"
+    per = (
+        sums.where(F.col("parent_id").isNotNull())
+        .groupBy("parent_id", "month", "customer_currency")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            F.sum("sales").cast(SUM_TYPE).alias("sales"),
+        )
     )
+    titles = sums.groupBy(F.col("apple_id").alias("parent_app")).agg(F.min("title").alias("parent_title"))
+    return per.join(titles, per["parent_id"].cast("string") == titles["parent_app"], "left").drop("parent_app")
 
 
 def developer_take_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,6 +114,7 @@ def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_monthly_eur(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly euro revenue per account, line by line before any de-duplication."""
     typed = _typed(spark, tables_dir)
+    keys = with_sale_date(RP.raw_sale_keys(RP.archive_lines(T.report_lines(spark, tables_dir))), strict=False)
     lines = with_sale_date(
         typed.select(
             "layout",
@@ -114,7 +125,7 @@ def account_monthly_eur(spark: SparkSession, tables_dir: str) -> DataFrame:
             "begin_date",
         )
     )
-    joined = R.join_rates(lines, T.exchange_rates(spark, tables_dir))
+    joined = R.join_rates(lines, T.exchange_rates(spark, tables_dir), key_lines=keys)
     per = joined.groupBy("vendor_number", C.month_start("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(C.eur_amount("units", "customer_price", "effective_rate")).alias("eur_revenue"),
@@ -149,10 +160,10 @@ def approx_heavy_hitter_apps(
     """Apps holding at least ``share`` of all archive units sold (units > 0).
 
     Units are summed per app with partial aggregation, so even an app that
-    holds a third of all lines is combined map-side before the shuffle; the
-    total is one scalar read back to set the threshold.
+    holds a third of all lines is combined map-side before the shuffle. The
+    total is a single row, joined to the sums.
     """
     sold = _typed(spark, tables_dir).where(F.col("units") > 0)
     per_app = sold.groupBy("apple_id").agg(F.sum("units").alias("units"))
-    total = per_app.agg(F.sum("units")).first()[0] or 0
-    return per_app.where(F.col("units") >= F.lit(share * total))
+    total = F.broadcast(per_app.agg(F.sum("units").alias("total")))
+    return per_app.join(total, F.col("units") >= share * F.col("total")).select("apple_id", "units")

@@ -29,10 +29,8 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _consolidate(
     spark: SparkSession, tables_dir: str, layouts: tuple[str, ...] | None = None, **kwargs
 ) -> DataFrame:
-    lines = T.report_lines(spark, tables_dir)
-    typed = RP.typed_report_lines(lines, layouts=layouts, whole_units=kwargs.pop("whole_units", False))
-    keys = RP.raw_sale_keys(RP.archive_lines(lines, layouts))
-    return S.consolidate(typed, _rates(spark, tables_dir), keys=keys, **kwargs)
+    typed = _typed(spark, tables_dir, layouts=layouts, whole_units=kwargs.pop("whole_units", False))
+    return S.consolidate(typed, _rates(spark, tables_dir), **kwargs)
 
 
 def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,11 +60,12 @@ def consolidate_sales_whole_units(spark: SparkSession, tables_dir: str) -> DataF
 
 def sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each archive line with every quote it meets and the effective rate it converts at."""
-    typed = _typed(spark, tables_dir)
-    lines = S.with_sale_date(
-        typed.select("file_path", "line_no", "layout", "customer_currency", "begin_date")
+    lines = T.report_lines(spark, tables_dir)
+    typed = RP.typed_report_lines(lines).select(
+        "file_path", "line_no", "layout", "customer_currency", "begin_date"
     )
-    joined = R.join_rates(lines, _rates(spark, tables_dir))
+    keys = S.with_sale_date(RP.raw_sale_keys(RP.archive_lines(lines)), strict=False)
+    joined = R.join_rates(S.with_sale_date(typed), _rates(spark, tables_dir), key_lines=keys)
     return joined.select(
         "file_path",
         "line_no",
@@ -105,7 +104,7 @@ def compare_rate_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per layout, sale date and currency: where the flagship and as-of rates disagree."""
     rates = _rates(spark, tables_dir)
     keys = _weighted_keys(_typed(spark, tables_dir))
-    as_of = R.join_as_of(keys, rates).withColumnRenamed("effective_rate", "asof_rate")
+    as_of = R.join_calendar(keys, rates).withColumnRenamed("calendar_rate", "asof_rate")
     joined = R.join_rates(as_of, rates)
     n = F.col("n")
     per_key = joined.groupBy("layout", "customer_currency", "sale_date").agg(
@@ -130,32 +129,23 @@ def compare_rate_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_published_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per layout and sale date: archive lines, rows after the rate join, rows published."""
-    rates = _rates(spark, tables_dir)
-    typed = _typed(spark, tables_dir)
-    joined = R.join_rates(_weighted_keys(typed), rates)
-    before = joined.groupBy("layout", "customer_currency", "sale_date").agg(
-        F.first("n").alias("lines"), F.sum("n").alias("rows")
-    ).groupBy("layout", F.col("sale_date").alias("date")).agg(
-        F.sum("lines").cast("bigint").alias("archive_lines"),
-        F.sum("rows").cast("bigint").alias("joined_rows"),
+    """Per layout and sale date: archive lines, rows after the rate join, rows published.
+
+    Lines that agree in the published columns are counted once with their
+    number; the rate join and the count of published rows run on those.
+    """
+    rows = S.sale_rows(_typed(spark, tables_dir), counted=True)
+    joined = R.join_rates(rows, _rates(spark, tables_dir))
+    amount = C.eur_amount("units", "customer_price", "effective_rate")
+    # Quotes of one row: how many, and how many different amounts they make.
+    per_row = joined.groupBy(*rows.columns).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        (F.count_distinct(amount) + F.max(F.when(amount.isNull(), 1).otherwise(0))).alias("amounts"),
     )
-    published = (
-        S.consolidate(typed, rates, keep_layout=True)
-        .groupBy(F.col("layout").alias("p_layout"), F.col("date").alias("p_date"))
-        .agg(F.count(F.lit(1)).alias("published_rows"))
-    )
-    out = before.join(
-        published,
-        (before["layout"] == published["p_layout"]) & before["date"].eqNullSafe(published["p_date"]),
-        "left",
-    )
-    return out.select(
-        "layout",
-        "date",
-        "archive_lines",
-        "joined_rows",
-        F.coalesce("published_rows", F.lit(0)).alias("published_rows"),
+    return per_row.groupBy("layout", F.col("sale_date").alias("date")).agg(
+        F.sum("lines").cast("bigint").alias("archive_lines"),
+        F.sum(F.col("lines") * F.col("quotes")).cast("bigint").alias("joined_rows"),
+        F.sum("amounts").cast("bigint").alias("published_rows"),
     )
 
 

@@ -8,6 +8,8 @@ aggregated series (one row per currency and day, or per app and day).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from salesledger.functions.sizing import broadcast_if_small
 from salesledger.operators import rates as R
 from salesledger.operators import reports as RP
 from salesledger.plans.conversion import consolidate_sales
+from salesledger.session import saved
 from salesledger.sources import tables as T
 
 
@@ -100,41 +103,46 @@ def impute_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Revenue forecast --------------------------------------------------------------------
 
 
-def forecast_revenue(sales: DataFrame, horizon: int = 28, history_days: int = 56) -> DataFrame:
+def forecast_revenue(sales: DataFrame, horizon: int = 28, half_life: float = 28.0) -> DataFrame:
     """Daily euro revenue per currency for ``horizon`` days after the last sale date.
 
-    The model per currency: the mean revenue of each weekday over the last
-    ``history_days`` days (days without sales count as 0) plus a least-squares
-    trend fitted to the remainder. Both are plain aggregates of the daily series.
+    The model per currency: the mean revenue of each weekday plus a
+    least-squares trend of what the weekday levels leave unexplained, over all
+    days since the currency's first sale (days without sales count as 0). A day
+    counts half as much as one ``half_life`` days later. Both are plain sums
+    over the daily series, which is computed once.
     """
-    daily = sales.groupBy("customer_currency", "date").agg(
-        F.coalesce(F.sum("eur_amount"), F.lit(0.0)).alias("eur")
+    daily = saved(
+        sales.where(F.col("date").isNotNull()).groupBy("customer_currency", "date").agg(
+            F.coalesce(F.sum("eur_amount"), F.lit(0.0)).alias("eur")
+        )
     )
-    last_date = daily.agg(F.max("date")).first()[0]
-    last = F.lit(last_date)
-    window_days = daily.select("customer_currency").distinct().select(
-        "customer_currency",
-        last.alias("last_date"),
-        F.explode(F.sequence(F.date_sub(last, history_days - 1), last)).alias("date"),
+    last = F.broadcast(daily.agg(F.max("date").alias("last_date")))
+    spans = daily.groupBy("customer_currency").agg(F.min("date").alias("first_date")).crossJoin(last)
+    days = spans.select(
+        "customer_currency", "last_date", F.explode(F.sequence("first_date", "last_date")).alias("date")
     )
-    history = window_days.join(daily, ["customer_currency", "date"], "left").select(
+    age = F.datediff("date", "last_date").cast("double")
+    history = days.join(daily, ["customer_currency", "date"], "left").select(
         "customer_currency",
         "last_date",
-        "date",
         F.coalesce("eur", F.lit(0.0)).alias("eur"),
-        F.datediff("date", "last_date").cast("double").alias("x"),
+        age.alias("x"),
+        F.pow(F.lit(0.5), -age / half_life).alias("w"),
         F.dayofweek("date").alias("weekday"),
     )
-    weekday = history.groupBy("customer_currency", "weekday").agg(F.avg("eur").alias("weekday_level"))
-    # The trend is fitted to what the weekday levels leave unexplained.
-    resid = history.join(weekday, ["customer_currency", "weekday"]).withColumn(
-        "r", F.col("eur") - F.col("weekday_level")
+    weekday = history.groupBy("customer_currency", "weekday").agg(
+        (F.sum(F.col("w") * F.col("eur")) / F.sum("w")).alias("weekday_level")
     )
-    n = F.count(F.lit(1))
+    resid = history.join(weekday, ["customer_currency", "weekday"]).withColumn("r", F.col("eur") - F.col("weekday_level"))
+
+    def weighed(*factors: str) -> Column:
+        return F.sum(reduce(Column.__mul__, map(F.col, factors), F.col("w")))
+
+    spread = weighed() * weighed("x", "x") - weighed("x") * weighed("x")
     trend = resid.groupBy("customer_currency", "last_date").agg(
-        ((n * F.sum(F.col("x") * F.col("r")) - F.sum("x") * F.sum("r"))
-         / (n * F.sum(F.col("x") * F.col("x")) - F.sum("x") * F.sum("x"))).alias("slope"),
-        F.avg("x").alias("x_mean"),
+        F.when(spread > 0, (weighed() * weighed("x", "r") - weighed("x") * weighed("r")) / spread).alias("slope"),
+        (weighed("x") / weighed()).alias("x_mean"),
     )
     future = trend.select(
         "customer_currency",
@@ -168,9 +176,10 @@ def refund_anomalies(typed: DataFrame, min_history: int = 14, threshold: float =
 
     For each app and report day: lines, refund lines (units < 0) and their
     share. The app's history is every earlier day: the mean and standard
-    deviation of its daily share. A day is flagged when the app has at least
-    ``min_history`` earlier days and the share lies more than ``threshold``
-    deviations above the mean (or above a constant history).
+    deviation of its daily share. An app with fewer than ``min_history``
+    earlier days is held against the shares of all apps' days instead. A day is
+    flagged when its share lies more than ``threshold`` deviations above the
+    mean (or above a constant history).
     """
     days = typed.groupBy("apple_id", "report_day").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -178,22 +187,25 @@ def refund_anomalies(typed: DataFrame, min_history: int = 14, threshold: float =
         F.coalesce(F.sum(F.when(F.col("units") < 0, -F.col("units"))), F.lit(0)).alias("refund_units"),
     ).withColumn("refund_share", F.col("refund_lines") / F.col("lines"))
     past = Window.partitionBy("apple_id").orderBy("report_day").rowsBetween(Window.unboundedPreceding, -1)
-    stats = days.select(
-        "*",
-        F.count("refund_share").over(past).alias("history_days"),
-        F.avg("refund_share").over(past).alias("history_mean"),
-        F.stddev_pop("refund_share").over(past).alias("history_std"),
+    pooled = days.agg(F.avg("refund_share").alias("all_mean"), F.stddev_pop("refund_share").alias("all_std"))
+    known = F.count("refund_share").over(past)
+
+    def history(own: Column, of_all: str) -> Column:
+        return F.when(known >= min_history, own.over(past)).otherwise(F.col(of_all))
+
+    stats = days.crossJoin(F.broadcast(pooled)).select(
+        *days.columns,
+        known.alias("history_days"),
+        history(F.avg("refund_share"), "all_mean").alias("history_mean"),
+        history(F.stddev_pop("refund_share"), "all_std").alias("history_std"),
     )
     z = F.when(
         F.col("history_std") > 0,
         (F.col("refund_share") - F.col("history_mean")) / F.col("history_std"),
     )
     flagged = stats.withColumn("z_score", z).where(
-        (F.col("history_days") >= min_history)
-        & (
-            (F.col("z_score") > threshold)
-            | ((F.col("history_std") == 0) & (F.col("refund_share") > F.col("history_mean")))
-        )
+        (F.col("z_score") > threshold)
+        | ((F.col("history_std") == 0) & (F.col("refund_share") > F.col("history_mean")))
     )
     return flagged.select(
         "apple_id",
@@ -238,20 +250,22 @@ def code_features(typed: DataFrame) -> DataFrame:
     )
 
 
+FEATURE_COLUMNS = ("customer_price", "parent_id", "device", "version", "subscription")
 FEATURES = ("f_price", "f_parent", "f_device", "f_version", "f_subscription")
 
 
 def train_code_model(known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(priors, likelihoods) of a naive Bayes model: counts grouped by label and feature value."""
-    labelled = code_features(known).withColumn("label", C.product_type("product_types"))
-    priors = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    stacked = labelled.select(
-        "label",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-        ).alias("fv"),
-    ).select("label", "fv.feature", "fv.value")
-    likes = stacked.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("k"))
+    """(priors, likelihoods) of a naive Bayes model: counts grouped by label and feature value.
+
+    The lines are counted once per label and combination of features; both
+    tables are sums over those counts.
+    """
+    label = C.product_type("product_types").alias("label")
+    counts = saved(code_features(known).groupBy(label, *FEATURES).agg(F.count(F.lit(1)).alias("lines")))
+    priors = counts.groupBy("label").agg(F.sum("lines").alias("n"))
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES]))
+    stacked = counts.select("label", "lines", values.alias("fv")).select("label", "lines", "fv.*")
+    likes = stacked.groupBy("feature", "value", "label").agg(F.sum("lines").alias("k"))
     return priors, likes
 
 
@@ -261,7 +275,7 @@ def classify_codes(lines: DataFrame, priors: DataFrame, likes: DataFrame) -> Dat
     Lines are reduced to their distinct feature combinations, which are few;
     the combinations are scored against every label and joined back.
     """
-    feats = code_features(lines)
+    feats = saved(code_features(lines))
     combos = feats.select(*FEATURES).distinct()
     # Candidate labels are the fixed set of readable labels; priors join by label.
     candidates = sorted({label for _, label in C.PRODUCT_TYPE_LABELS})
@@ -297,8 +311,8 @@ def classify_codes(lines: DataFrame, priors: DataFrame, likes: DataFrame) -> Dat
         F.col("label").alias("predicted_type"),
         (F.col("odds") / F.col("z")).alias("confidence"),
     )
-    # Feature combinations are products of a few small vocabularies.
-    top = broadcast_if_small(top, bound=20_000)
+    top = saved(top)
+    top = broadcast_if_small(top, bound=top.count())
     return feats.join(top, list(FEATURES), "left")
 
 
@@ -307,7 +321,7 @@ def product_code_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = RP.typed_report_lines(T.report_lines(spark, tables_dir))
     label = C.product_type("product_types")
     priors, likes = train_code_model(typed.where(label != UNKNOWN))
-    unknown = typed.where(label == UNKNOWN)
+    unknown = typed.where(label == UNKNOWN).select("file_path", "line_no", "product_types", *FEATURE_COLUMNS)
     return classify_codes(unknown, priors, likes).select(
         "file_path", "line_no", "product_types", "predicted_type", "confidence"
     )

@@ -116,7 +116,7 @@ def test_flagship_amounts(spark, rates):
 def test_literal_plan_agrees(spark, rates):
     from salesledger.operators import rates as R
 
-    lines = S.sale_lines(RP.typed_report_lines(_lines(spark)))
+    lines = S.with_sale_date(RP.typed_report_lines(_lines(spark)))
     fast = R.join_rates(lines, rates).select("title", "effective_rate")
     slow = R.literal_join_rates(lines, rates).select("title", "effective_rate")
     def key(row):

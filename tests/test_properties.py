@@ -60,7 +60,7 @@ def _rates(spark, quotes):
 @given(st.lists(sale, min_size=1, max_size=8), st.lists(quote, max_size=8))
 def test_key_plan_equals_textbook_plan(spark, sales, quotes):
     rates = _rates(spark, quotes)
-    lines = S.sale_lines(RP.typed_report_lines(_lines(spark, sales)))
+    lines = S.with_sale_date(RP.typed_report_lines(_lines(spark, sales)))
     cols = ["layout", "title", "customer_currency", "sale_date", "rate_timestamp", "rate", "effective_rate"]
     fast = R.join_rates(lines, rates).select(*cols)
     slow = R.literal_join_rates(lines, rates).select(*cols)
