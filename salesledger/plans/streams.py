@@ -20,9 +20,7 @@ VERDICT_SCHEMA = (
     "file_path string, vendor_number string, report_day date, layout string, "
     "data_lines bigint, bad_lines bigint, verdict string"
 )
-VIOLATION_SCHEMA = (
-    "file_path string, line_no int, layout string, column string, value string, reason string"
-)
+VIOLATION_SCHEMA = L.VIOLATION_SCHEMA
 DAILY_UNITS_SCHEMA = "report_day date, product_type string, lines bigint, units bigint"
 RATE_DAYS_SCHEMA = "currency string, day date, rate double, quotes bigint"
 
@@ -38,7 +36,7 @@ def stream_report_ingest(
     """Type archive lines as report files stream in; broken reports are set aside."""
     state = _state(spark, state_dir, "stream_ingest")
     SR.ingest_reports(_lines(spark, tables_dir, max_files), state, f"{state}/_checkpoint").awaitTermination()
-    return SR.read_batches(spark, f"{state}/typed", L.typed_schema())
+    return SR.clean_reports(SR.read_batches(spark, f"{state}/typed", L.typed_schema()), ingest_violations(spark, state))
 
 
 def ingest_violations(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -52,7 +50,8 @@ def stream_inbox_validation(
     """Judge inbox deliveries as they arrive and quarantine the broken ones."""
     state = _state(spark, state_dir, "stream_inbox")
     SR.validate_inbox(_lines(spark, tables_dir, max_files), state, f"{state}/_checkpoint").awaitTermination()
-    return SR.read_batches(spark, f"{state}/verdicts", VERDICT_SCHEMA)
+    verdicts = SR.read_batches(spark, f"{state}/verdicts", VERDICT_SCHEMA)
+    return SR.joined_verdicts(verdicts, SR.read_batches(spark, f"{state}/quarantine", VIOLATION_SCHEMA))
 
 
 def stream_daily_units(

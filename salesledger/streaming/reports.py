@@ -2,15 +2,14 @@
 
 Sources are file streams: each new source file is picked up once and its
 progress is kept in the query's checkpoint, so a stopped query resumes where
-it left off. A source file holds whole report files (all lines of a report
-in one source file), as a report store that receives one file per report
-does; per-file decisions (reject a broken report) are then made within one
-micro-batch.
+it left off. A report's lines may come in several source files and so in
+several micro-batches; what is decided per report (reject a broken one) is
+therefore settled when the results are read, from all batches so far.
 
 Jobs that emit rows per report (ingest, inbox validation) use
-``foreachBatch`` and write each micro-batch to a folder named by its batch
-id, replacing it if the batch is replayed after a failure, so every row is
-written exactly once. Jobs that keep running totals (daily units, daily
+``foreachBatch`` and commit each micro-batch as a version named by its batch
+id. A batch replayed after a failure commits another version, and readers take
+the last one of each batch, so every row counts exactly once. Jobs that keep running totals (daily units, daily
 rates) are stateful aggregations without a watermark: no day is ever
 closed, so a report filed weeks late still updates its day.
 """
@@ -31,15 +30,17 @@ from salesledger.plans.store_audits import inbox_verdicts
 
 LINES_SCHEMA = "file_path string, line_no int, line string"
 RATES_SCHEMA = "currency string, timestamp bigint, rate double"
+# Source files taken into one micro-batch, so that a failure repeats little.
+FILES_PER_BATCH = 1_000
+# Versions of a running total that stay readable while a stream goes on.
+KEPT_VERSIONS = 3
 
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A Parquet file stream under ``path`` (a folder, or a glob naming files)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(path)
 
 
@@ -57,8 +58,20 @@ def _run(
     return writer.start()
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def _write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    ST.write_and_commit(rows, root, f"{batch_id:012d}-{ST.new_version()}")
+
+
+def _versions_kept(root: str) -> Callable[[DataFrame, int], None]:
+    """Publishes each micro-batch's complete result; of its own run's versions the last few stay."""
+    written: list[str] = []
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        written.append(ST.write_and_commit(batch, root))
+        if len(written) > KEPT_VERSIONS:
+            ST.drop_version(batch.sparkSession, root, written.pop(0))
+
+    return per_batch
 
 
 def ingest_reports(
@@ -76,8 +89,8 @@ def ingest_reports(
         bad = violations.select("file_path").distinct()
         clean = archive.join(bad, "file_path", "left_anti")
         typed = RP.type_lines(clean, check=False)
-        typed.write.mode("overwrite").parquet(_batch_dir(f"{out_root}/typed", batch_id))
-        violations.write.mode("overwrite").parquet(_batch_dir(f"{out_root}/violations", batch_id))
+        _write_batch(typed, f"{out_root}/typed", batch_id)
+        _write_batch(violations, f"{out_root}/violations", batch_id)
         violations.unpersist()
 
     return _run(lines, checkpoint, per_batch, available_now=available_now)
@@ -88,7 +101,8 @@ def validate_inbox(
 ) -> StreamingQuery:
     """Judge each inbox delivery as it arrives; quarantine violations of broken ones.
 
-    Writes ``<out_root>/verdicts`` and ``<out_root>/quarantine``.
+    Writes ``<out_root>/verdicts`` and ``<out_root>/quarantine``; a report that
+    arrives in parts has a verdict for each, which :func:`joined_verdicts` joins.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -99,8 +113,8 @@ def validate_inbox(
             F.lit(None).cast("timestamp").alias("modified_at"),
         )
         verdicts, violations = inbox_verdicts(inbox, files)
-        verdicts.write.mode("overwrite").parquet(_batch_dir(f"{out_root}/verdicts", batch_id))
-        violations.write.mode("overwrite").parquet(_batch_dir(f"{out_root}/quarantine", batch_id))
+        _write_batch(verdicts, f"{out_root}/verdicts", batch_id)
+        _write_batch(violations, f"{out_root}/quarantine", batch_id)
 
     return _run(lines, checkpoint, per_batch, available_now=available_now)
 
@@ -118,10 +132,7 @@ def daily_units(
         F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units")
     )
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ST.write_and_commit(batch, out_root)
-
-    return _run(totals, checkpoint, per_batch, output_mode="complete", available_now=available_now)
+    return _run(totals, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
 
 
 def rate_days(
@@ -139,17 +150,31 @@ def rate_days(
         best.alias("_best"), F.count(F.lit(1)).alias("quotes")
     ).select("currency", "day", F.col("_best.rate").alias("rate"), "quotes")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ST.write_and_commit(batch, out_root)
-
-    return _run(per_day, checkpoint, per_batch, output_mode="complete", available_now=available_now)
+    return _run(per_day, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Everything a batch-folder sink holds (an empty table before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(root).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """Everything a stream committed, each batch once (an empty table before the first)."""
+    last = {version.split("-")[0]: version for version in ST.committed_versions(spark, root)}
+    if not last:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[ST.version_path(root, v) for v in last.values()])
+
+
+def clean_reports(typed: DataFrame, violations: DataFrame) -> DataFrame:
+    """Typed lines without those of reports that broke their layout in any batch."""
+    return typed.join(violations.select("file_path").distinct(), "file_path", "left_anti").select(*typed.columns)
+
+
+def joined_verdicts(verdicts: DataFrame, violations: DataFrame) -> DataFrame:
+    """One verdict per inbox report from those of its parts."""
+    bad = violations.groupBy("file_path").agg(F.count_distinct("line_no").alias("all_bad"))
+    whole = verdicts.groupBy("file_path", "vendor_number", "report_day", "layout").agg(
+        F.sum("data_lines").alias("data_lines")
+    )
+    bad_lines = F.coalesce("all_bad", F.lit(0)).cast("bigint")
+    return whole.join(bad, "file_path", "left").select(
+        *whole.columns,
+        bad_lines.alias("bad_lines"),
+        F.when(bad_lines > 0, F.lit("bad")).otherwise(F.lit("clean")).alias("verdict"),
+    )
