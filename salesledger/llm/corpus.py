@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.functions.sizing import broadcast_if_small
-from salesledger.session import checkpoint_dir
 from salesledger.sources.tables import read_table
 
 # A word is a run of anything but the ASCII white space characters.
@@ -30,18 +29,6 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder.
-
-    Later steps read the saved rows, also after executors are lost. Used for
-    narrow tables (ids, hashes, sums), not for texts.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def broadcast_if_counted_small(saved_table: DataFrame, limit: int = 500_000) -> DataFrame:
     """Mark a saved table for broadcast when its counted rows are within ``limit``."""
     return broadcast_if_small(saved_table, saved_table.count(), limit)

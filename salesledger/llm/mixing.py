@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesledger.llm.corpus import broadcast_if_counted_small, documents, saved, word_count
+from salesledger.llm.corpus import broadcast_if_counted_small, documents, word_count
+from salesledger.session import saved
 
 WEIGHTS = (5, 2, 1)
 SEEDS = 32
