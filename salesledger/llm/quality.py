@@ -82,8 +82,7 @@ def word_numbers(words: list[str], numbers: dict[str, int], special: dict[str, i
 
 def index_words(texts: list[str], seed: int = 1) -> WordVectors:
     """Random-indexing vectors from the words up to two places away in ``texts``."""
-    split = [_TOKEN.findall(t) for t in texts]
-    texts_with = Counter(w for words in split for w in set(words))
+    texts_with = Counter(w for text in texts for w in set(_TOKEN.findall(text)))
     known = [w for w, n in sorted(texts_with.items(), key=lambda x: (-x[1], x[0])) if n >= LEAST_TEXTS][:MOST_WORDS]
     numbers = {w: n for n, w in enumerate(known)}
     special = {s: len(known) + n for n, s in enumerate((*_SHAPES, _REPEATED))}
@@ -91,7 +90,8 @@ def index_words(texts: list[str], seed: int = 1) -> WordVectors:
     random = np.random.default_rng(seed)
     places = random.integers(0, DIMENSIONS, (size, _NONZERO))
     signs = random.choice([-1.0, 1.0], (size, _NONZERO))
-    sequences = [word_numbers(words, numbers, special) for words in split]
+    # The words are split again rather than kept, which would take many times the texts' memory.
+    sequences = [word_numbers(_TOKEN.findall(text), numbers, special) for text in texts]
     sums = np.zeros(size * DIMENSIONS)
     for distance in range(1, _WINDOW + 1):
         left = np.concatenate([s[:-distance] for s in sequences])
