@@ -46,16 +46,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--state-dir")
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
+    parser.add_argument("--report-dir", help="read reports from a folder of gzipped files")
+    parser.add_argument("--table", help="catalog name of the published sales table to write or read")
     parser.add_argument("--out")
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
     params = inspect.signature(job).parameters
     kwargs = {}
-    if args.state_dir and "state_dir" in params:
-        kwargs["state_dir"] = args.state_dir
-    if args.run_date and "run_date" in params:
-        kwargs["run_date"] = args.run_date
+    for option in ("state_dir", "run_date", "report_dir", "table"):
+        value = getattr(args, option)
+        if value and option in params:
+            kwargs[option] = value
     spark = build_session()
     result = job(spark, args.tables_dir, **kwargs)
     if args.out:

@@ -252,6 +252,20 @@ def read_published(spark: SparkSession, root: str, view: str | None = None) -> D
     return current
 
 
+def share(spark: SparkSession, root: str, table: str) -> None:
+    """Put the current published version under a name in the catalog, for every session to query.
+
+    The name is a view with the version's path in it, so readers need neither
+    this library nor the path. Once the name exists, it is switched by a single
+    catalog change: readers get the old version or the new one in full.
+    """
+    path = ST.version_path(root, ST.current_version(spark, root))
+    columns = ", ".join(f"`{column.split()[0]}`" for column in SALES_SCHEMA.split(", "))
+    query = f"SELECT {columns} FROM parquet.`{path}`"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS {query}")
+    spark.sql(f"ALTER VIEW {table} AS {query}")
+
+
 def rebuild_sales(spark: SparkSession, layout_root: str, rates: DataFrame, keep_layout: bool = False) -> DataFrame:
     """The euro sales table from the current layout tables."""
     return S.consolidate(read_layout_tables(spark, layout_root), rates, keep_layout=keep_layout)

@@ -215,3 +215,27 @@ def currency_exposure(sales: DataFrame) -> DataFrame:
         "eur_revenue",
         (F.col("_converted") / F.col("rows")).alias("converted_share"),
     )
+
+
+def constant_currency(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly revenue per currency as converted, and at the month before's average calendar rate.
+
+    The second column leaves out the moves of the exchange rate, so its change
+    is the sales' own. Sales without a euro amount are not counted.
+    """
+    local = (F.col("units") * F.col("customer_price")).cast("decimal(38,2)")
+    per = _month(sales.where(F.col("eur_amount").isNotNull())).groupBy("customer_currency", "month").agg(
+        F.sum(local).cast("decimal(38,2)").alias("local_revenue"), F.sum("eur_amount").alias("eur_revenue")
+    )
+    following = F.add_months(C.month_start("day"), 1).alias("following_month")
+    averages = calendar.groupBy("currency", following).agg(F.avg("rate").alias("previous_rate"))
+    at_average = F.when(F.col("previous_rate") != 0, F.col("local_revenue").cast("double") / F.col("previous_rate"))
+    same = (F.col("customer_currency") == F.col("currency")) & (F.col("month") == F.col("following_month"))
+    return per.join(averages, same, "left").select(
+        "customer_currency",
+        "month",
+        "local_revenue",
+        "eur_revenue",
+        "previous_rate",
+        at_average.alias("eur_at_previous_rate"),
+    )

@@ -204,7 +204,12 @@ FROM (
 """
 
 COMPARE_RATE_METHODS_SQL = TYPED_SALE_LINES_SQL + _AS_OF_CTE + r"""
-, lines_per AS (
+, calendar AS (
+    -- The rate calendar ends with a currency's last rate day.
+    SELECT a.* FROM as_of a
+    JOIN (SELECT currency, max(rate_day) AS last_day FROM quotes GROUP BY 1) e
+      ON e.currency = a.customer_currency AND a.sale_date <= e.last_day
+), lines_per AS (
     SELECT layout, sale_date, customer_currency, count(*) AS lines FROM sales GROUP BY 1, 2, 3
 ), rows_per AS (
     SELECT c.layout, c.sale_date, c.customer_currency,
@@ -212,13 +217,13 @@ COMPARE_RATE_METHODS_SQL = TYPED_SALE_LINES_SQL + _AS_OF_CTE + r"""
            count(*) FILTER (WHERE c.effective_rate IS NULL) AS flagship_null,
            count(*) FILTER (WHERE c.effective_rate IS DISTINCT FROM a.asof_rate) AS differing_rows
     FROM carried c
-    LEFT JOIN as_of a ON a.customer_currency = c.customer_currency AND a.sale_date = c.sale_date
+    LEFT JOIN calendar a ON a.customer_currency = c.customer_currency AND a.sale_date = c.sale_date
     GROUP BY 1, 2, 3
 ), asof_per AS (
     SELECT s.layout, s.sale_date, s.customer_currency,
            count(*) FILTER (WHERE a.asof_rate IS NULL) AS asof_null
     FROM sales s
-    LEFT JOIN as_of a ON a.customer_currency = s.customer_currency AND a.sale_date = s.sale_date
+    LEFT JOIN calendar a ON a.customer_currency = s.customer_currency AND a.sale_date = s.sale_date
     GROUP BY 1, 2, 3
 )
 SELECT l.layout, l.sale_date AS date, l.customer_currency, l.lines, r.flagship_rows,

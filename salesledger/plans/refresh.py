@@ -21,7 +21,9 @@ from salesledger.operators import ledger as L
 from salesledger.operators import reports as RP
 from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
+from salesledger.plans.conversion import consolidate_sales
 from salesledger.session import saved, work_dir
+from salesledger.sources import report_tree
 from salesledger.sources import tables as T
 
 # Session view name readers use for the published sales table.
@@ -32,13 +34,16 @@ def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
     return (state_dir or work_dir(spark, job, ST.new_version())).rstrip("/")
 
 
-def open_store(spark: SparkSession, tables_dir: str, state_dir: str) -> L.ReportStore:
-    return L.ReportStore(
-        spark,
-        T.report_lines(spark, tables_dir),
-        T.report_files(spark, tables_dir),
-        f"{state_dir}/store",
-    )
+def open_store(
+    spark: SparkSession, tables_dir: str, state_dir: str, report_dir: str | None = None
+) -> L.ReportStore:
+    """The reports of ``tables_dir``, or of a folder of gzipped files, and those filed in ``state_dir``."""
+    if report_dir:
+        lines, files = report_tree.report_lines(spark, report_dir), report_tree.report_files(spark, report_dir)
+        files = files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    else:
+        lines, files = T.report_lines(spark, tables_dir), T.report_files(spark, tables_dir)
+    return L.ReportStore(spark, lines, files, f"{state_dir}/store")
 
 
 def land_delivered_reports(
@@ -83,6 +88,21 @@ def publish_sales_table(
     return published
 
 
+def share_sales_table(
+    spark: SparkSession, tables_dir: str, table: str = "shared_sales", state_dir: str | None = None
+) -> DataFrame:
+    """Publish the rebuilt sales table under a catalog name; returns what another session reads there.
+
+    How long the name lasts depends on the session's catalog: with a Hive
+    metastore, until it is dropped. If the rebuild or the write fails, the name
+    keeps its old rows.
+    """
+    root = f"{_state(spark, state_dir, 'shared')}/published"
+    L.publish(consolidate_sales(spark, tables_dir), root)
+    L.share(spark, root, table)
+    return spark.newSession().table(table)
+
+
 def refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -90,6 +110,7 @@ def refresh(
     start: dt.date = BACKFILL_START,
     run_date: dt.date = B.DEFAULT_RUN_DATE,
     stop_at: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """One run of the daily job over ``state_dir``.
 
@@ -97,9 +118,11 @@ def refresh(
     into layout tables, rebuilds the euro sales table and publishes it, then
     drops the layout tables. A failure anywhere leaves the previously
     published table current. ``stop_at`` ('landing', 'loading' or
-    'publishing') stops the run at that step, to exercise restarts.
+    'publishing') stops the run at that step, to exercise restarts. With
+    ``report_dir`` the reports are the gzipped files of that folder, and
+    ``tables_dir`` needs only the accounts and the rates.
     """
-    store = open_store(spark, tables_dir, state_dir)
+    store = open_store(spark, tables_dir, state_dir, report_dir)
     L.land_reports(store, T.accounts(spark, tables_dir), start, run_date, stop_at=stop_at)
     layout_root = f"{state_dir}/layout_tables"
     version = L.load_layout_tables(store, layout_root)
@@ -117,9 +140,11 @@ def refresh_sales_ledger(
     tables_dir: str,
     state_dir: str | None = None,
     run_date: dt.date = B.DEFAULT_RUN_DATE,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """The whole daily job: file ready reports, reload all layouts, rebuild and publish."""
-    return refresh(spark, tables_dir, _state(spark, state_dir, "refresh"), run_date=run_date)
+    state = _state(spark, state_dir, "refresh")
+    return refresh(spark, tables_dir, state, run_date=run_date, report_dir=report_dir)
 
 
 def restart_after_failed_refresh(

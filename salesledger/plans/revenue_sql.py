@@ -137,3 +137,33 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month,
        coalesce(sum(units) FILTER (WHERE product_type = 'Unknown'), 0) AS unknown
 FROM sales GROUP BY 1
 """
+
+CONSTANT_CURRENCY_REVENUE_SQL = _SALES + r"""
+, sold AS (
+    SELECT customer_currency, CAST(date_trunc('month', date) AS DATE) AS month,
+           CAST(sum(CAST(units * customer_price AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS local_revenue,
+           sum(eur_amount) AS eur_revenue
+    FROM sales WHERE eur_amount IS NOT NULL GROUP BY 1, 2
+), quotes AS (
+    SELECT currency, "timestamp" AS ts, rate,
+           DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS rate_day
+    FROM exchange_rates
+), spans AS (
+    SELECT currency, min(rate_day) AS lo, max(rate_day) AS hi FROM quotes GROUP BY 1
+), days AS (
+    SELECT currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM spans
+), known AS (
+    SELECT d.currency, d.day,
+           (SELECT q.rate FROM quotes q
+            WHERE q.currency = d.currency AND q.rate_day <= d.day AND q.rate IS NOT NULL
+            ORDER BY q.ts DESC, q.rate DESC LIMIT 1) AS rate
+    FROM days d
+), averages AS (
+    SELECT currency, CAST(date_trunc('month', day) + INTERVAL 1 MONTH AS DATE) AS month, avg(rate) AS previous_rate
+    FROM known GROUP BY 1, 2
+)
+SELECT s.customer_currency, s.month, s.local_revenue, s.eur_revenue, a.previous_rate,
+       CASE WHEN a.previous_rate <> 0 THEN CAST(s.local_revenue AS DOUBLE) / a.previous_rate END AS eur_at_previous_rate
+FROM sold s
+LEFT JOIN averages a ON a.currency = s.customer_currency AND a.month = s.month
+"""

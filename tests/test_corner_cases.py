@@ -25,7 +25,7 @@ from compare import spark_rows
 from salesledger.operators import ledger as L
 from salesledger.operators import reporting, storage
 from salesledger.operators import reports as RP
-from salesledger.plans import archive_stats, conversion, learned, loading, refresh, streams
+from salesledger.plans import archive_stats, conversion, learned, loading, refresh, revenue, streams
 from salesledger.sources import report_tree
 
 WRITTEN = dt.datetime(2016, 9, 14, 8, 0)
@@ -235,3 +235,35 @@ def test_archive_is_read_once(spark, sf0001):
     assert scans_of_lines(archive_stats.iap_units_by_parent(spark, sf0001)) == 0
     assert scans_of_lines(learned.forecast_daily_revenue(spark, sf0001)) == 0
     assert loading.typed_report_lines(spark, sf0001).count() > 0
+
+
+def test_shared_table_is_read_by_name_from_another_session(spark, sf0001):
+    table = f"shared_{os.getpid()}"
+    sales = spark_rows(conversion.consolidate_sales(spark, sf0001))
+    assert spark_rows(refresh.share_sales_table(spark, sf0001, table=table)) == sales
+    assert spark_rows(refresh.share_sales_table(spark, sf0001, table=table)) == sales
+    broken = tables(spark, [(V4, "v4", [line("v4", units="abc")])])
+    with pytest.raises(Exception, match="breaks its layout"):
+        refresh.share_sales_table(spark, broken, table=table)
+    assert spark_rows(spark.newSession().sql(f"SELECT * FROM {table}")) == sales
+    by_table = spark_rows(revenue.daily_revenue_eur(spark, "unread", table=table))
+    assert by_table == spark_rows(revenue.daily_revenue_eur(spark, sf0001))
+
+
+def test_refresh_from_gzipped_report_files(spark):
+    reports = [
+        (V4, "v4", [line("v4", title="filed")]),
+        (inbox(dt.date(2016, 9, 14)), "v4", [line("v4", title='"new" caf\u00e9 ', customer_price="2.50")]),
+        (inbox(dt.date(2016, 9, 15)), "v4", [line("v4"), ""]),
+    ]
+    root = tempfile.mkdtemp(prefix="store-")
+    for path, layout, texts in reports:
+        os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+        with gzip.open(os.path.join(root, path), "wb") as out:
+            out.write("".join(f"{text}\n" for text in [header(layout), *texts]).encode())
+    folder = tables(spark, reports)
+    state = tempfile.mkdtemp(prefix="state-")
+    got = refresh.refresh_sales_ledger(spark, folder, state_dir=state, run_date=RUN, report_dir=root)
+    assert sorted(r["title"] for r in got.collect()) == ['"new" caf\u00e9 ', "filed"]
+    want = refresh.refresh_sales_ledger(spark, folder, state_dir=tempfile.mkdtemp(), run_date=RUN)
+    assert spark_rows(got) == spark_rows(want)
