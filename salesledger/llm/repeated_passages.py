@@ -32,6 +32,8 @@ NEIGHBOURS = 4
 # Upper bound of the runs that are looked up without a shuffle.
 MOST_FREQUENT = 10_000
 _BEFORE = LEAST_WORDS - RUN
+# A run's hash takes the room of so many words.
+_RUN_HASH = 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,22 +88,24 @@ def _find_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(np.full(len(at), row))
             places.append(at.astype(np.int32))
         if rows:
-            ids = batch.select(["doc_id", "version"]).take(pa.array(np.concatenate(rows)))
+            version = batch.column("version").take(pa.array(np.concatenate(rows)))
             found = [pa.array(np.concatenate(hashes)), pa.array(np.concatenate(places))]
-            yield pa.record_batch([*ids.columns, *found], ["doc_id", "version", "run", "place"])
+            yield pa.record_batch([version, *found], ["version", "run", "place"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each place the words from it on, and those before it from the nearest on."""
+    """For each place its run's hash and the words after it, and the words before it from the nearest on."""
     for batch in batches:
         for row in range(batch.num_rows):
             places = np.array(batch.column("places")[row].as_py())
-            words = word_hashes(batch.column("text")[row].as_py()).astype(np.uint32)
+            words = word_hashes(batch.column("text")[row].as_py())
+            runs = run_hashes(words)[places].view(np.uint32).reshape(-1, _RUN_HASH)
             # Beyond the text's ends stand values that match no other text's.
             ends = np.random.default_rng(batch.column("version")[row].as_py() & 0xFFFFFFFF)
             around = ends.integers(0, 1 << 32, len(words) + _BEFORE + LEAST_WORDS, np.uint32)
             around[_BEFORE : _BEFORE + len(words)] = words
-            after = around[places[:, None] + _BEFORE + np.arange(LEAST_WORDS)]
+            following = around[places[:, None] + _BEFORE + np.arange(RUN, LEAST_WORDS)]
+            after = np.hstack((runs, following))
             before = around[places[:, None] + _BEFORE - 1 - np.arange(_BEFORE)]
             ids = batch.slice(row, 1).select(["doc_id", "version"]).take(pa.array(np.zeros(len(places), int)))
             packed = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (after, before)]
@@ -124,7 +128,7 @@ def _matches(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     version = rows.column("version").to_numpy()
     left, right = np.zeros((2, rows.num_rows), np.int64)
     for distance in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
-        ahead = _equal_words(after[:-distance], after[distance:])
+        ahead = _equal_words(after[:-distance], after[distance:]) - _RUN_HASH + RUN
         behind = _equal_words(before[:-distance], before[distance:])
         good = (ahead >= RUN) & (ahead + behind >= LEAST_WORDS) & (version[:-distance] != version[distance:])
         for own in (slice(None, -distance), slice(distance, None)):
@@ -178,7 +182,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).where("text is not null")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, version long"
-    places = saved(texts.mapInArrow(_find_places, f"{key}, run long, place int"))
+    places = saved(texts.select("version", "text").mapInArrow(_find_places, "version long, run long, place int"))
     wanted = shared_places(places).groupBy("version").agg(F.collect_set("place").alias("places"))
     suffixes = saved(
         texts.join(wanted.hint("shuffle_hash"), "version").mapInArrow(_suffixes, f"{key}, place int, after binary, before binary")
