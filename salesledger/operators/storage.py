@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,7 +46,7 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
     return version
 
 
-def commit(spark: SparkSession, root: str, version: str | None, action: str = ADD, dropped: list[str] = []) -> None:
+def commit(spark: SparkSession, root: str, version: str | None, action: str = ADD, dropped: Sequence[str] = ()) -> None:
     """Append one commit record: ``add`` makes a written version visible, ``drop`` hides it.
 
     ``dropped`` hides further versions in the same record, so that readers see
@@ -145,7 +146,7 @@ def dropped_paths(spark: SparkSession, root: str) -> list[str]:
     return [path for r in rows.collect() if _exists(spark, path := version_path(root, r["version"]))]
 
 
-def drop_version(spark: SparkSession, root: str, version: str, dropped: list[str] = []) -> None:
+def drop_version(spark: SparkSession, root: str, version: str, dropped: Sequence[str] = ()) -> None:
     """Hide a version that this run wrote, and any ``dropped`` ones, then delete the former's folder."""
     commit(spark, root, version, DROP, dropped)
     jvm = spark.sparkContext._jvm

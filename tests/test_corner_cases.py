@@ -38,7 +38,7 @@ def lines_table(spark, reports):
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
-def tables(spark, reports, rates=((("USD", NOON, 1.25)),)) -> str:
+def tables(spark, reports, rates=(("USD", NOON, 1.25),)) -> str:
     folder = tempfile.mkdtemp(prefix="tables-")
     files = [(path, 100, WRITTEN) for path, *_ in reports]
     for name, frame in {
