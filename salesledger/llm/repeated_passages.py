@@ -4,12 +4,16 @@ Only suffixes at content-selected places take part: in every stretch of WINDOW
 runs of RUN words, the run with the smallest hash. Equal passages select equal
 places, and one of the least length holds at least one. Of these, places whose
 run no other document has are dropped by hash; what is left is sorted by the
-words that follow, over all tasks, and each suffix is compared with its
-neighbours. A match is extended to the left and right of its place, and the
+words that follow, and suffixes that begin with the same run are compared with
+each other. A match is extended to the left and right of its place, and the
 matches of a document are joined into passages.
 
-The words around a place travel as 32-bit hashes. Where the sorted order passes
-from one task to the next, the outermost suffixes are compared afterwards.
+Where a run stands in more places than can be compared in pairs, as in a notice
+that many documents end with, every stretch of the least length whose smallest
+run it is gets a hash of its own, and those that another document has are
+looked up. So each shared stretch is found in one of the two ways.
+
+The words around a place travel as 32-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,13 +31,13 @@ from salesledger.session import saved
 LEAST_WORDS = 50
 RUN = 16
 WINDOW = LEAST_WORDS - RUN + 1
-# Suffixes before and after it that each suffix is compared with.
-NEIGHBOURS = 4
+# Places of one run up to which all their suffixes are compared.
+MOST_COMPARED = 32
 # Upper bound of the runs that are looked up without a shuffle.
 MOST_FREQUENT = 10_000
 _BEFORE = LEAST_WORDS - RUN
-# A run's hash takes the room of so many words.
-_RUN_HASH = 2
+# Runs that together hold all words of a stretch of the least length.
+_COVERING = (*range(0, LEAST_WORDS - RUN, RUN), LEAST_WORDS - RUN)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,55 +97,84 @@ def _find_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([version, *found], ["version", "run", "place"])
 
 
+def _stretches(runs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of the stretches of LEAST_WORDS words whose smallest run is in ``common``.
+
+    Those that start at neighbouring words are in one array; the first result
+    is where each array starts.
+    """
+    if len(runs) < WINDOW or not len(common):
+        return np.empty(0, np.int64), []
+    at = np.flatnonzero(np.isin(_slide(runs, WINDOW, np.minimum), common))
+    hashes = np.zeros(len(at), np.uint64)
+    for offset in _COVERING:
+        hashes = hashes * _FACTOR + runs[at + offset]
+    borders = np.flatnonzero(np.diff(at) > 1) + 1
+    return at[np.concatenate(([0], borders))[: len(at)]], np.split(hashes.view(np.int64), borders) if len(at) else []
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each place its run's hash and the words after it, and the words before it from the nearest on."""
+    """For each place its run, the words after that, and the words before it from the nearest on.
+
+    For the text's common runs there are rows with the hashes of ``stretches`` instead.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
-            places = np.array(batch.column("places")[row].as_py())
+            places = np.array(batch.column("places")[row].as_py(), int)
+            common = np.array(batch.column("common")[row].as_py(), np.int64).view(np.uint64)
             words = word_hashes(batch.column("text")[row].as_py())
-            runs = run_hashes(words)[places].view(np.uint32).reshape(-1, _RUN_HASH)
+            runs = run_hashes(words)
             # Beyond the text's ends stand values that match no other text's.
             ends = np.random.default_rng(batch.column("version")[row].as_py() & 0xFFFFFFFF)
             around = ends.integers(0, 1 << 32, len(words) + _BEFORE + LEAST_WORDS, np.uint32)
             around[_BEFORE : _BEFORE + len(words)] = words
-            following = around[places[:, None] + _BEFORE + np.arange(RUN, LEAST_WORDS)]
-            after = np.hstack((runs, following))
+            after = around[places[:, None] + _BEFORE + np.arange(RUN, LEAST_WORDS)]
             before = around[places[:, None] + _BEFORE - 1 - np.arange(_BEFORE)]
-            ids = batch.slice(row, 1).select(["doc_id", "version"]).take(pa.array(np.zeros(len(places), int)))
-            packed = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (after, before)]
-            yield pa.record_batch(
-                [*ids.columns, pa.array(places.astype(np.int32)), *packed], ["doc_id", "version", "place", "after", "before"]
-            )
+            starts, stretches = _stretches(runs, common)
+            more = [None] * len(starts)
+            ids = batch.slice(row, 1).select(["doc_id", "version"]).take(pa.array(np.zeros(len(places) + len(starts), int)))
+            columns = [
+                pa.array(np.concatenate((places, starts)).astype(np.int32)),
+                pa.array(runs[places].view(np.int64).tolist() + more, pa.int64()),
+                *(pa.array([x.tobytes() for x in part] + more, pa.binary()) for part in (after, before)),
+                pa.array([None] * len(places) + stretches, pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch([*ids.columns, *columns], ["doc_id", "version", "place", "run", "after", "before", "stretches"])
 
 
 def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two suffixes have in common from their start."""
+    """How many words two rows have in common from their start."""
     differs = a != b
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
 def _matches(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The most words before and after each place that are part of a match of the least length with a neighbour."""
+    """The most words before and after each place that are part of a match of the least length.
+
+    All places of a run are compared; they stand together.
+    """
     after, before = (
         np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(rows.num_rows, -1) for c in ("after", "before")
     )
-    version = rows.column("version").to_numpy()
+    version, run = rows.column("version").to_numpy(), rows.column("run").to_numpy()
     left, right = np.zeros((2, rows.num_rows), np.int64)
-    for distance in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
-        ahead = _equal_words(after[:-distance], after[distance:]) - _RUN_HASH + RUN
-        behind = _equal_words(before[:-distance], before[distance:])
-        good = (ahead >= RUN) & (ahead + behind >= LEAST_WORDS) & (version[:-distance] != version[distance:])
-        for own in (slice(None, -distance), slice(distance, None)):
+    for distance in range(1, rows.num_rows):
+        same_run = run[:-distance] == run[distance:]
+        if not same_run.any():
+            break
+        one = np.flatnonzero(same_run & (version[:-distance] != version[distance:]))
+        other = one + distance
+        ahead = _equal_words(after[one], after[other]) + RUN
+        behind = _equal_words(before[one], before[other])
+        good = ahead + behind >= LEAST_WORDS
+        for own in (one, other):
             left[own] = np.maximum(left[own], behind * good)
             right[own] = np.maximum(right[own], ahead * good)
     return left, right
 
 
-_SUFFIX = ["doc_id", "version", "place", "after", "before"]
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of sorted suffixes, then the outermost suffixes, which have neighbours in other tasks."""
+    """The matched words round each place; the rows are sorted by run."""
 
     def matched(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         left, right = _matches(rows)
@@ -149,22 +182,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = rows.column("place").to_numpy()[hit]
         ids = rows.select(["doc_id", "version"]).take(pa.array(hit))
         spans = [pa.array((place + x).astype(np.int32)) for x in (-left[hit], right[hit])]
-        nothing = pa.nulls(len(hit), pa.binary())
-        columns = [*ids.columns, *spans, nothing, nothing]
-        yield from pa.table(columns, ["doc_id", "version", "start", "end", "after", "before"]).to_batches()
+        yield from pa.table([*ids.columns, *spans], ["doc_id", "version", "start", "end"]).to_batches()
 
-    first, last = None, None
+    rest = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         rows = pa.Table.from_batches([batch])
-        first = rows if first is None else pa.concat_tables([first, rows.slice(0, NEIGHBOURS)])
-        first = first.slice(0, NEIGHBOURS)
-        rows = rows if last is None else pa.concat_tables([last, rows])
-        last = rows.slice(max(rows.num_rows - NEIGHBOURS, 0))
-        yield from matched(rows)
-    if first is not None:
-        outermost = pa.concat_tables([first, last])
-        columns = [outermost.column(c) for c in ("doc_id", "version", "place", "place", "after", "before")]
-        yield from pa.table(columns, ["doc_id", "version", "start", "end", "after", "before"]).to_batches()
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        # The last run may go on in the next batch.
+        run = rows.column("run").to_numpy()
+        last = int(np.searchsorted(run, run[-1]))
+        rest = rows.slice(last)
+        if last:
+            yield from matched(rows.slice(0, last))
+    if rest is not None:
+        yield from matched(rest)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -183,21 +216,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, version long"
     places = saved(texts.select("version", "text").mapInArrow(_find_places, "version long, run long, place int"))
-    wanted = shared_places(places).groupBy("version").agg(F.collect_set("place").alias("places"))
-    suffixes = saved(
-        texts.join(wanted.hint("shuffle_hash"), "version").mapInArrow(_suffixes, f"{key}, place int, after binary, before binary")
+    few = F.col("times") <= MOST_COMPARED
+    wanted = (
+        shared_places(places)
+        .groupBy("version")
+        .agg(F.collect_set(F.when(few, F.col("place"))).alias("places"), F.collect_set(F.when(~few, F.col("run"))).alias("common"))
+    )
+    suffix = f"{key}, place int, run long, after binary, before binary, stretches array<long>"
+    suffixes = saved(texts.join(wanted.hint("shuffle_hash"), "version").mapInArrow(_suffixes, suffix))
+    compared = (
+        suffixes.where("run is not null")
+        .drop("stretches")
+        .repartitionByRange("run")
+        .sortWithinPartitions("run", "after", "before", "version", "place")
+        .mapInArrow(_compare, f"{key}, start int, end int")
+    )
+    stretches = (
+        suffixes.where("run is null")
+        .select("doc_id", "version", "place", F.posexplode("stretches").alias("nth", "run"))
+        .select("doc_id", "version", "run", (F.col("place") + F.col("nth")).alias("start"))
     )
-    found = f"{key}, start int, end int, after binary, before binary"
-    in_order = ("after", "before", "version", "place")
-    compared = saved(suffixes.repartitionByRange(*in_order).sortWithinPartitions(*in_order).mapInArrow(_compare, found))
-    outermost = compared.where("after is not null").withColumnRenamed("start", "place").select(*_SUFFIX)
-    # A few rows for each task that compared, whatever the size of the corpus.
-    between = outermost.coalesce(1).sortWithinPartitions(*in_order).mapInArrow(_compare, found)
-    return joined_spans(compared.union(between).where("after is null").select("doc_id", "version", "start", "end"))
+    looked_up = shared_places(stretches).select("doc_id", "version", "start", (F.col("start") + LEAST_WORDS).alias("end"))
+    return joined_spans(compared.union(looked_up))
 
 
 def shared_places(places: DataFrame) -> DataFrame:
-    """The rows of ``places`` whose run another document has, too.
+    """The rows of ``places`` whose run another document has, too, and how many ``times`` the run occurs.
 
     Runs with more than a 10,000th of all places, which can't be 10,000, are
     looked up without a shuffle; so a run that most documents share burdens no
@@ -211,8 +255,8 @@ def shared_places(places: DataFrame) -> DataFrame:
     )
     frequent = F.col("times") > places.count() / MOST_FREQUENT
     common, others = F.broadcast(runs.where(frequent)), runs.where(~frequent)
-    rare = places.join(common, "run", "left_anti").join(others, "run", "left_semi")
-    return places.join(common, "run", "left_semi").union(rare)
+    rare = places.join(common, "run", "left_anti").join(others, "run")
+    return places.join(common, "run").union(rare)
 
 
 def joined_spans(spans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pytest
@@ -356,17 +356,12 @@ def test_pre_tokens_of_any_spacing():
         assert counter.count(text) == len(model.encode(text)), repr(text)
 
 
-def test_repeated_passages_equal_comparing_all_runs(spark, tmp_path):
-    rng = np.random.default_rng(8)
+def random_words(rng: np.random.Generator, count: int) -> list[str]:
+    return [f"w{x}" for x in rng.integers(0, 10**9, count)]
 
-    def words(count: int) -> list[str]:
-        return [f"w{x}" for x in rng.integers(0, 10**9, count)]
 
-    shared, short, everywhere = words(50), words(49), words(70)
-    texts = [words(80) + shared + words(30), shared + words(200), words(60) + short, short + words(10), words(400)]
-    texts += [words(int(rng.integers(0, 90))) + everywhere + words(20) for _ in range(60)]
-    own = words(55)
-    texts.append(own + words(20) + own)
+def check_repeated_words(spark, tmp_path, texts: list[list[str]]) -> None:
+    """The words that the passages cover are those of all runs of 50 words that two texts have."""
     rows = [(i, " ".join(t), "en", "s") for i, t in enumerate(texts)] + [(900, None, None, None), (901, "", "en", "s")]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     holders = defaultdict(set)
@@ -382,3 +377,26 @@ def test_repeated_passages_equal_comparing_all_runs(spark, tmp_path):
     for row in rows_of(spark, tmp_path, repeated_passages.find_repeated_passages, ""):
         got[row["doc_id"]] |= set(range(row["start"], row["end"]))
     assert got == want
+
+
+def test_repeated_passages_equal_comparing_all_runs(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    words = partial(random_words, rng)
+    shared, short, everywhere = words(50), words(49), words(70)
+    texts = [words(80) + shared + words(30), shared + words(200), words(60) + short, short + words(10), words(400)]
+    texts += [words(int(rng.integers(0, 90))) + everywhere + words(20) for _ in range(60)]
+    own = words(55)
+    texts.append(own + words(20) + own)
+    check_repeated_words(spark, tmp_path, texts)
+
+
+def test_passages_that_end_in_a_common_phrase(spark, tmp_path):
+    """Two texts share a few words before a phrase that 100 others have, too."""
+    rng = np.random.default_rng(10)
+    words = partial(random_words, rng)
+    phrase = words(45)
+    texts = [words(40) + phrase + words(40) for _ in range(100)]
+    for own in (5, 10, 10, 20, 20, 30):
+        copied = words(own) + phrase
+        texts += [words(40) + copied + words(40), words(20) + copied + words(60)]
+    check_repeated_words(spark, tmp_path, texts)
