@@ -400,3 +400,11 @@ def test_passages_that_end_in_a_common_phrase(spark, tmp_path):
         copied = words(own) + phrase
         texts += [words(40) + copied + words(40), words(20) + copied + words(60)]
     check_repeated_words(spark, tmp_path, texts)
+
+
+@pytest.mark.parametrize("copies", [20, 60])
+def test_every_place_of_a_passage_that_a_text_repeats(spark, tmp_path, copies):
+    """One text has a passage many times, another one once."""
+    words = partial(random_words, np.random.default_rng(11))
+    shared = words(60)
+    check_repeated_words(spark, tmp_path, [words(30) + shared + words(30), sum((words(25) + shared for _ in range(copies)), [])])
