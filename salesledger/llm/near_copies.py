@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.llm.corpus import documents
@@ -57,14 +57,14 @@ def simhash(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(first), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every document; a missing text has no words."""
+def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, *others: Column) -> DataFrame:
+    """(doc_id, others, fingerprint) of every document; a missing text has no words."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t or b"", width) for t in texts], np.uint64).view(np.int64))
 
-    return saved(docs.select("doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")))
+    return saved(docs.select("doc_id", *others, fingerprint(F.col("text").cast("binary")).alias("fingerprint")))
 
 
 class Ring:
@@ -217,9 +217,31 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int
 
 
 def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id. Rows with equal ids share their fate."""
-    dropped = near_copy_groups(docs, width, most_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group, the one with the smallest id.
+
+    Rows without an id come after all others. Ids may repeat: groups are made of
+    fingerprints here, and rows are told apart by id and text. Of rows that are
+    equal in both, any one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    prints = fingerprints(docs, width, row.alias("row_hash"))
+    nodes = saved(prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint")))
+    groups = components(near_links(nodes, most_bits)).withColumnRenamed("node", "fingerprint")
+    rows = saved(
+        prints.groupBy("fingerprint", "doc_id", "row_hash")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .join(groups, "fingerprint", "left")
+        .select(F.coalesce("component", "fingerprint").alias("component"), "doc_id", "row_hash", "times")
+    )
+    in_order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_hash")
+    first = rows.groupBy("component").agg(F.min(in_order)["row_hash"].alias("first"), F.sum("times").alias("size"))
+    members = saved(
+        rows.join(first.where("size > 1"), "component").select("row_hash", "times", F.expr("row_hash = first").alias("stays"))
+    )
+    apart = members.where("not stays or times > 1")
+    repeated = members.where("stays and times > 1")
+    once = docs.join(apart, row == apart["row_hash"], "left_anti")
+    return once.union(docs.join(repeated, row == repeated["row_hash"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

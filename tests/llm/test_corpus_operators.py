@@ -262,6 +262,16 @@ def test_one_of_each_near_copy_group_stays(spark):
     assert 3 in ids and not {100, 101, 102} & set(ids)
 
 
+def test_one_row_of_each_group_stays_for_repeated_and_missing_ids(spark):
+    """A table loaded twice, copies without an id, and an id that two different texts have."""
+    texts = [r[1] for r in odd_rows()[:12]]
+    rows = 2 * [(i, t, "en", "s") for i, t in enumerate(texts[:8])]
+    rows += [(None, t, "en", "s") for t in (texts[0], texts[8], texts[8], texts[8].upper(), texts[9])] + [(3, texts[10], "en", "s")]
+    kept = [(r["doc_id"], r["text"]) for r in near_copies.without_near_copies(table(spark, rows)).collect()]
+    assert sorted(t.lower() for _, t in kept) == sorted(texts[:11])
+    assert {(i, t) for i, t in kept if i is not None} == {*enumerate(texts[:8]), (3, texts[10])}
+
+
 def test_exact_copies_equal_grouping_the_texts(spark, folder):
     groups = defaultdict(list)
     for i, text, *_ in odd_rows():
