@@ -95,11 +95,20 @@ def landing_outcomes(
     store: ReportStore, accounts: DataFrame, start: dt.date, run_date: dt.date
 ) -> DataFrame:
     """Ready inbox deliveries and whether each lands or is rejected for a layout violation."""
-    status = B.day_status(B.expected_days(accounts, start, run_date), store.files())
-    ready = status.where(F.col("status") == B.READY).select(
+    inbox_lines = store.lines().where(C.is_inbox("file_path"))
+    return judge_ready(ready_deliveries(store.files(), accounts, start, run_date), inbox_lines)
+
+
+def ready_deliveries(files: DataFrame, accounts: DataFrame, start: dt.date, run_date: dt.date) -> DataFrame:
+    """Expected days that no archive file holds yet and a delivery does."""
+    status = B.day_status(B.expected_days(accounts, start, run_date), files)
+    return status.where(F.col("status") == B.READY).select(
         "vendor_id", "vendor_number", "report_day", "layout", "inbox_path"
     )
-    inbox_lines = store.lines().where(C.is_inbox("file_path"))
+
+
+def judge_ready(ready: DataFrame, inbox_lines: DataFrame) -> DataFrame:
+    """The outcome of each ready delivery, from the lines of all deliveries."""
     cand_lines = inbox_lines.join(
         ready.select(F.col("inbox_path").alias("file_path")), "file_path", "left_semi"
     )
@@ -184,7 +193,7 @@ def typed_schema() -> str:
     return ", ".join(cols)
 
 
-def load_layout_tables(store: ReportStore, root: str) -> str:
+def load_layout_tables(lines: DataFrame, root: str) -> str:
     """Write the four typed layout tables in one pass, one folder per layout.
 
     Every archive line is typed once and written under ``layout=<name>``;
@@ -192,10 +201,10 @@ def load_layout_tables(store: ReportStore, root: str) -> str:
     prefix loaded without a violation (a violation fails the write, and the
     previous tables stay current).
     """
-    typed = RP.typed_report_lines(store.lines()).where(F.col("layout").isNotNull())
+    typed = RP.typed_report_lines(lines).where(F.col("layout").isNotNull())
     version = ST.new_version()
     typed.write.partitionBy("layout").mode("errorifexists").parquet(ST.version_path(root, version))
-    ST.commit(store.spark, root, version)
+    ST.commit(lines.sparkSession, root, version)
     return version
 
 
@@ -271,6 +280,20 @@ def rebuild_sales(spark: SparkSession, layout_root: str, rates: DataFrame, keep_
     return S.consolidate(read_layout_tables(spark, layout_root), rates, keep_layout=keep_layout)
 
 
+def rebuild_and_publish(lines: DataFrame, rates: DataFrame, state: str, view: str | None = None) -> DataFrame:
+    """Load the archive's lines into layout tables, publish the sales table made from them, and drop them.
+
+    Returns what a reader of the published table sees. If a step fails, that
+    is the table published before.
+    """
+    spark = lines.sparkSession
+    version = load_layout_tables(lines, f"{state}/layout_tables")
+    publish(rebuild_sales(spark, f"{state}/layout_tables", rates), f"{state}/published")
+    published = read_published(spark, f"{state}/published", view=view)
+    drop_layout_tables(spark, f"{state}/layout_tables", version)
+    return published
+
+
 MANIFEST_SCHEMA = "layout string, version string, batch string"
 
 

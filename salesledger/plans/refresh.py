@@ -30,7 +30,8 @@ from salesledger.sources import tables as T
 PUBLISHED_VIEW = "sales_ledger"
 
 
-def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
+def job_state(spark: SparkSession, state_dir: str | None, job: str) -> str:
+    """The folder that a job keeps its state in; a new one when none is given."""
     return (state_dir or work_dir(spark, job, ST.new_version())).rstrip("/")
 
 
@@ -54,7 +55,7 @@ def land_delivered_reports(
     run_date: dt.date = B.DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """File each clean, ready inbox report under its archive key; reject broken ones."""
-    state = _state(spark, state_dir, "land")
+    state = job_state(spark, state_dir, "land")
     store = open_store(spark, tables_dir, state)
     return L.land_reports(store, T.accounts(spark, tables_dir), start, run_date)
 
@@ -63,9 +64,9 @@ def load_layout_tables(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Load each archive prefix into its typed layout table; returns their union."""
-    state = _state(spark, state_dir, "layout_tables")
+    state = job_state(spark, state_dir, "layout_tables")
     store = open_store(spark, tables_dir, state)
-    L.load_layout_tables(store, f"{state}/layout_tables")
+    L.load_layout_tables(store.lines(), f"{state}/layout_tables")
     return L.read_layout_tables(spark, f"{state}/layout_tables")
 
 
@@ -77,15 +78,9 @@ def publish_sales_table(
     The layout tables written for the rebuild are dropped once the new
     version is visible. Returns what a reader of the published table sees.
     """
-    state = _state(spark, state_dir, "publish")
+    state = job_state(spark, state_dir, "publish")
     store = open_store(spark, tables_dir, state)
-    layout_root = f"{state}/layout_tables"
-    version = L.load_layout_tables(store, layout_root)
-    sales = L.rebuild_sales(spark, layout_root, T.exchange_rates(spark, tables_dir))
-    L.publish(sales, f"{state}/published")
-    published = L.read_published(spark, f"{state}/published", view=PUBLISHED_VIEW)
-    L.drop_layout_tables(spark, layout_root, version)
-    return published
+    return L.rebuild_and_publish(store.lines(), T.exchange_rates(spark, tables_dir), state, PUBLISHED_VIEW)
 
 
 def share_sales_table(
@@ -97,7 +92,7 @@ def share_sales_table(
     metastore, until it is dropped. If the rebuild or the write fails, the name
     keeps its old rows.
     """
-    root = f"{_state(spark, state_dir, 'shared')}/published"
+    root = f"{job_state(spark, state_dir, 'shared')}/published"
     L.publish(consolidate_sales(spark, tables_dir), root)
     L.share(spark, root, table)
     return spark.newSession().table(table)
@@ -125,7 +120,7 @@ def refresh(
     store = open_store(spark, tables_dir, state_dir, report_dir)
     L.land_reports(store, T.accounts(spark, tables_dir), start, run_date, stop_at=stop_at)
     layout_root = f"{state_dir}/layout_tables"
-    version = L.load_layout_tables(store, layout_root)
+    version = L.load_layout_tables(store.lines(), layout_root)
     if stop_at == "loading":
         raise L.StopRequested("stopped after loading the layout tables")
     sales = L.rebuild_sales(spark, layout_root, T.exchange_rates(spark, tables_dir))
@@ -143,7 +138,7 @@ def refresh_sales_ledger(
     report_dir: str | None = None,
 ) -> DataFrame:
     """The whole daily job: file ready reports, reload all layouts, rebuild and publish."""
-    state = _state(spark, state_dir, "refresh")
+    state = job_state(spark, state_dir, "refresh")
     return refresh(spark, tables_dir, state, run_date=run_date, report_dir=report_dir)
 
 
@@ -159,7 +154,7 @@ def restart_after_failed_refresh(
     Nothing a stopped run half-wrote is visible, so the final table equals
     that of one uninterrupted run.
     """
-    state = _state(spark, state_dir, "restart")
+    state = job_state(spark, state_dir, "restart")
     for stop in stops:
         try:
             refresh(spark, tables_dir, state, run_date=run_date, stop_at=stop)
@@ -183,7 +178,7 @@ def incremental_sales_refresh(
     stopped before publishing, is rebuilt in full. Other layouts' files are
     left alone, and without newly filed reports nothing is written.
     """
-    state = _state(spark, state_dir, "incremental")
+    state = job_state(spark, state_dir, "incremental")
     store = open_store(spark, tables_dir, state)
     published_root = f"{state}/published_by_layout"
     L.land_reports(store, T.accounts(spark, tables_dir), start, run_date)
@@ -218,7 +213,7 @@ def daily_refresh_replay(
     filed, so every run builds on the archive state the previous one left. The
     reports of all runs are filed in one batch, each with its own run's date.
     """
-    store = open_store(spark, tables_dir, _state(spark, state_dir, "replay"))
+    store = open_store(spark, tables_dir, job_state(spark, state_dir, "replay"))
     deliveries = L.judged_deliveries(store.lines().where(C.is_inbox("file_path")))
     days = saved(
         B.replay_days(T.accounts(spark, tables_dir), store.files(), deliveries, first_run, last_run, start)

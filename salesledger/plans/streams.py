@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators import ledger as L
 from salesledger.operators import storage as ST
-from salesledger.plans.refresh import _state
+from salesledger.plans.refresh import job_state
 from salesledger.sources import tables as T
 from salesledger.streaming import reports as SR
 
@@ -34,7 +34,7 @@ def stream_report_ingest(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Type archive lines as report files stream in; broken reports are set aside."""
-    state = _state(spark, state_dir, "stream_ingest")
+    state = job_state(spark, state_dir, "stream_ingest")
     SR.ingest_reports(_lines(spark, tables_dir, max_files), state, f"{state}/_checkpoint").awaitTermination()
     return SR.clean_reports(SR.read_batches(spark, f"{state}/typed", L.typed_schema()), ingest_violations(spark, state))
 
@@ -48,7 +48,7 @@ def stream_inbox_validation(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Judge inbox deliveries as they arrive and quarantine the broken ones."""
-    state = _state(spark, state_dir, "stream_inbox")
+    state = job_state(spark, state_dir, "stream_inbox")
     SR.validate_inbox(_lines(spark, tables_dir, max_files), state, f"{state}/_checkpoint").awaitTermination()
     verdicts = SR.read_batches(spark, f"{state}/verdicts", VERDICT_SCHEMA)
     return SR.joined_verdicts(verdicts, SR.read_batches(spark, f"{state}/quarantine", VIOLATION_SCHEMA))
@@ -58,7 +58,7 @@ def stream_daily_units(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Running lines and units per report day and product type as archive reports arrive."""
-    state = _state(spark, state_dir, "stream_units")
+    state = job_state(spark, state_dir, "stream_units")
     SR.daily_units(
         _lines(spark, tables_dir, max_files), f"{state}/totals", f"{state}/_checkpoint"
     ).awaitTermination()
@@ -69,7 +69,7 @@ def stream_rate_feed(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Each currency's rate and quote count per day, from the rate feed as a stream."""
-    state = _state(spark, state_dir, "stream_rates")
+    state = job_state(spark, state_dir, "stream_rates")
     path = T.stream_path(spark, tables_dir, T.EXCHANGE_RATES)
     rates = SR.read_stream(spark, path, SR.RATES_SCHEMA, max_files)
     SR.rate_days(rates, f"{state}/days", f"{state}/_checkpoint").awaitTermination()
