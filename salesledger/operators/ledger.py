@@ -40,6 +40,14 @@ BATCH_PARTS = {
     "outcomes": f"{OUTCOME_SCHEMA}, batch string",
     "violations": VIOLATION_SCHEMA,
 }
+# Corrections of the archive. ``version`` tells which correction of a path is its last.
+CORRECTION_PARTS = {
+    "paths": "file_path string, version string",
+    "lines": f"{LANDED_LINES_SCHEMA}, version string",
+    "files": f"{LANDED_FILES_SCHEMA}, version string",
+    "originals": f"{LANDED_LINES_SCHEMA}, version string",
+    "violations": VIOLATION_SCHEMA,
+}
 
 
 class StopRequested(RuntimeError):
@@ -62,11 +70,27 @@ class ReportStore:
     def _filed(self, part: str) -> DataFrame:
         return ST.read_all(self.spark, self.landed_root, BATCH_PARTS[part], part)
 
+    @property
+    def corrected_root(self) -> str:
+        return f"{self.root}/corrected"
+
+    def corrections(self, part: str) -> DataFrame:
+        """One part of all corrections: ``originals`` holds the lines of every report that was replaced or removed."""
+        return ST.read_all(self.spark, self.corrected_root, CORRECTION_PARTS[part], part)
+
+    def _corrected(self, rows: DataFrame, part: str) -> DataFrame:
+        """Rows of the archive as it was filed, with the last correction of each path in their place."""
+        if not ST.committed_versions(self.spark, self.corrected_root):
+            return rows
+        last = self.corrections("paths").groupBy("file_path").agg(F.max("version").alias("version"))
+        new = self.corrections(part).join(last, ["file_path", "version"], "left_semi").drop("version")
+        return rows.join(last, "file_path", "left_anti").unionByName(new)
+
     def lines(self) -> DataFrame:
-        return self.base_lines.unionByName(self._filed("lines"))
+        return self._corrected(self.base_lines.unionByName(self._filed("lines")), "lines")
 
     def files(self) -> DataFrame:
-        return self.base_files.unionByName(self._filed("files"))
+        return self._corrected(self.base_files.unionByName(self._filed("files")), "files")
 
     def outcomes(self) -> DataFrame:
         """Every landing and first rejection on record, with its batch."""
@@ -182,6 +206,27 @@ def record_landings(store: ReportStore, outcomes: DataFrame, stop_at: str | None
     ST.merge_batches(spark, store.landed_root, BATCH_PARTS)
 
 
+def correct(store: ReportStore, removed: DataFrame, lines: DataFrame, files: DataFrame, violations: DataFrame) -> None:
+    """Take reports out of the archive and put others in, all in one commit.
+
+    ``removed`` lists paths; ``lines`` and ``files`` are the new reports, which
+    replace whatever is under their paths. The lines that go stay readable as
+    ``originals``. ``violations`` records corrections that were turned away.
+    """
+    version = ST.new_version()
+    paths = saved(removed.select("file_path").union(files.select("file_path")).distinct())
+    parts = {
+        "paths": paths,
+        "lines": lines.select("file_path", "line_no", "line"),
+        "files": files.select("file_path", "size_bytes", "modified_at"),
+        "originals": store.lines().join(paths, "file_path", "left_semi"),
+    }
+    for part, rows in parts.items():
+        rows.withColumn("version", F.lit(version)).write.parquet(f"{ST.version_path(store.corrected_root, version)}/{part}")
+    violations.write.parquet(f"{ST.version_path(store.corrected_root, version)}/violations")
+    ST.commit(store.spark, store.corrected_root, version)
+
+
 def layout_columns(layout: str) -> list[str]:
     return [*RP.TYPED_KEY_COLUMNS, *BY_NAME[layout].columns]
 

@@ -126,7 +126,11 @@ def cross_layout_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbox re-deliveries of days already archived, compared line for line with the archive."""
-    files = B.stored_files(T.report_files(spark, tables_dir)).where(F.col("size_bytes") > 0)
+    return compare_deliveries(T.report_files(spark, tables_dir), T.report_lines(spark, tables_dir))
+
+
+def compare_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
+    files = B.stored_files(files).where(F.col("size_bytes") > 0)
     inbox = files.where(C.is_inbox("file_path")).select(
         F.col("file_path").alias("inbox_path"),
         "vendor_number",
@@ -139,7 +143,7 @@ def restated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = inbox.join(archived, ["layout", "vendor_number", "report_day"]).select(
         "inbox_path", "archive_path"
     )
-    lines = RP.data_lines(T.report_lines(spark, tables_dir), prefix=None).select("file_path", "line")
+    lines = RP.data_lines(lines, prefix=None).select("file_path", "line")
     inbox_side = lines.join(pairs, lines["file_path"] == pairs["inbox_path"]).select(
         "inbox_path", F.lit("inbox").alias("side"), "line"
     )
