@@ -238,7 +238,7 @@ def typed_schema() -> str:
     return ", ".join(cols)
 
 
-def load_layout_tables(lines: DataFrame, root: str) -> str:
+def load_layout_tables(lines: DataFrame, root: str, run_date: dt.date | None = None) -> str:
     """Write the four typed layout tables in one pass, one folder per layout.
 
     Every archive line is typed once and written under ``layout=<name>``;
@@ -249,7 +249,10 @@ def load_layout_tables(lines: DataFrame, root: str) -> str:
     typed = RP.typed_report_lines(lines).where(F.col("layout").isNotNull())
     version = ST.new_version()
     typed.write.partitionBy("layout").mode("errorifexists").parquet(ST.version_path(root, version))
-    ST.commit(lines.sparkSession, root, version)
+    # Counted from the new files' footers; a layout without lines has a table too.
+    written = ST.read_version(lines.sparkSession, root, version, typed_schema()).groupBy("layout").count().collect()
+    rows = dict.fromkeys(BY_NAME, 0) | {r["layout"]: r["count"] for r in written}
+    ST.commit(lines.sparkSession, root, version, run_date=run_date, rows=rows)
     return version
 
 
@@ -282,15 +285,19 @@ SALES_SCHEMA = (
 
 # Published versions that stay readable, for readers who started on an older one.
 KEPT_VERSIONS = 3
+# The published table's name in the history of versions.
+SALES_TABLE = "sales"
 
 
-def publish(sales: DataFrame, root: str, stop_at: str | None = None) -> str:
+def publish(sales: DataFrame, root: str, stop_at: str | None = None, run_date: dt.date | None = None) -> str:
     """Write a new version of the published table and switch readers to it."""
     version = ST.write_version(sales, root)
     if stop_at == "publishing":
         raise StopRequested("stopped after writing the new version, before switching to it")
     older = ST.committed_versions(sales.sparkSession, root)
-    ST.commit(sales.sparkSession, root, version, dropped=older[: max(len(older) + 1 - KEPT_VERSIONS, 0)])
+    rows = {SALES_TABLE: ST.read_version(sales.sparkSession, root, version, SALES_SCHEMA).count()}
+    gone = older[: max(len(older) + 1 - KEPT_VERSIONS, 0)]
+    ST.commit(sales.sparkSession, root, version, dropped=gone, run_date=run_date, rows=rows)
     return version
 
 

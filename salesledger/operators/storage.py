@@ -21,11 +21,12 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "commit_log"
-_COMMIT_SCHEMA = "version string, action string, committed_at timestamp"
+_COMMIT_SCHEMA = "version string, action string, committed_at timestamp, run_date date, rows map<string, bigint>"
 ADD = "add"
 DROP = "drop"
 
@@ -46,19 +47,45 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
     return version
 
 
-def commit(spark: SparkSession, root: str, version: str | None, action: str = ADD, dropped: Sequence[str] = ()) -> None:
+def commit(
+    spark: SparkSession,
+    root: str,
+    version: str | None,
+    action: str = ADD,
+    dropped: Sequence[str] = (),
+    run_date: dt.date | None = None,
+    rows: dict[str, int] | None = None,
+) -> None:
     """Append one commit record: ``add`` makes a written version visible, ``drop`` hides it.
 
     ``dropped`` hides further versions in the same record, so that readers see
-    all of it or nothing.
+    all of it or nothing. ``rows``, the row count of each table in the
+    version, and the date of the run that wrote it outlive the version itself.
     """
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = ([(version, action, now)] if version else []) + [(v, DROP, now) for v in dropped]
-    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+    now = dt.datetime.now(dt.timezone.utc)
+    records = [(version, action, now, run_date, rows)] if version else []
+    records += [(v, DROP, now, None, None) for v in dropped]
+    spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/{COMMITS}"
     )
 
 
+def version_history(spark: SparkSession, root: str) -> DataFrame:
+    """(run_date, table_name, version, committed_at, rows) of every version whose rows were recorded, dropped ones too.
+
+    Versions of a table are numbered from 1 in the order of their commits.
+    """
+    log = f"{root.rstrip('/')}/{COMMITS}"
+    schema = "run_date date, table_name string, version bigint, committed_at timestamp, rows bigint"
+    if not _exists(spark, log):
+        return spark.createDataFrame([], schema)
+    added = spark.read.schema(_COMMIT_SCHEMA).parquet(log).where(f"action = '{ADD}' and rows is not null")
+    # A handful of records for each run.
+    number = F.row_number().over(Window.partitionBy("table_name").orderBy("committed_at", "version"))
+    tables = added.select("run_date", "version", "committed_at", F.explode("rows").alias("table_name", "rows"))
+    return tables.withColumn("version", number.cast("bigint")).select(*(c.split()[0] for c in schema.split(", ")))
+
+
 def write_and_commit(df: DataFrame, root: str, version: str | None = None, keep: int | None = None) -> str:
     """Write and show a version; with ``keep``, hide all but the newest ``keep`` versions."""
     version = write_version(df, root, version)
@@ -95,6 +122,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def read_version(spark: SparkSession, root: str, version: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(version_path(root, version))
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest committed version; an empty table of ``schema`` when none."""
     version = current_version(spark, root)

@@ -120,11 +120,11 @@ def refresh(
     store = open_store(spark, tables_dir, state_dir, report_dir)
     L.land_reports(store, T.accounts(spark, tables_dir), start, run_date, stop_at=stop_at)
     layout_root = f"{state_dir}/layout_tables"
-    version = L.load_layout_tables(store.lines(), layout_root)
+    version = L.load_layout_tables(store.lines(), layout_root, run_date)
     if stop_at == "loading":
         raise L.StopRequested("stopped after loading the layout tables")
     sales = L.rebuild_sales(spark, layout_root, T.exchange_rates(spark, tables_dir))
-    L.publish(sales, f"{state_dir}/published", stop_at=stop_at)
+    L.publish(sales, f"{state_dir}/published", stop_at=stop_at, run_date=run_date)
     published = L.read_published(spark, f"{state_dir}/published", view=PUBLISHED_VIEW)
     L.drop_layout_tables(spark, layout_root, version)
     return published
