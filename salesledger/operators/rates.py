@@ -66,6 +66,11 @@ def matched_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
     return previous_rate(met)
 
 
+def distinct_rates(rate: str = "effective_rate") -> Column:
+    """The different rates of a group in one array; NULL is one of them, which collecting alone would drop."""
+    return F.transform(F.array_sort(F.collect_set(F.struct(F.col(rate).alias("rate")))), lambda r: r["rate"])
+
+
 def sale_keys(sales: DataFrame) -> DataFrame:
     """Distinct (layout, customer_currency, sale_date) of the sales; NULL keys never match.
 

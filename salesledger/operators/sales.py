@@ -8,7 +8,7 @@ and one aggregation instead of four.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
@@ -63,6 +63,12 @@ def sale_rows(typed: DataFrame, labelled: bool = True, counted: bool = False) ->
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("lines")) if counted else rows.distinct()
 
 
+def distinct_amounts(rates: str = "rates") -> Column:
+    """The different euro amounts that a row has at an array of rates; NULL alone for a row without rates."""
+    rates = F.coalesce(F.col(rates), F.array(F.lit(None).cast("double")))
+    return F.array_distinct(F.transform(rates, lambda rate: C.eur_amount("units", "customer_price", rate)))
+
+
 def distinct_sales(converted: DataFrame) -> DataFrame:
     """Converted rows in the published columns, repeats within a layout removed.
 

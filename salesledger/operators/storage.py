@@ -149,7 +149,7 @@ def read_all(
 
 
 def merge_batches(
-    spark: SparkSession, root: str, parts: dict[str, str], most: int = 100
+    spark: SparkSession, root: str, parts: dict[str, str], most: int = 100, merged: str | None = None
 ) -> None:
     """Rewrite an append log of more than ``most`` batches as one, part by part (name: schema).
 
@@ -158,7 +158,7 @@ def merge_batches(
     versions = committed_versions(spark, root)
     if len(versions) <= most:
         return
-    merged = new_version()
+    merged = merged or new_version()
     for part, schema in parts.items():
         read_all(spark, root, schema, part).write.mode("errorifexists").parquet(f"{version_path(root, merged)}/{part}")
     commit(spark, root, merged, dropped=versions)

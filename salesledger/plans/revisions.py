@@ -51,9 +51,7 @@ def rates_by_date(keys: DataFrame, quotes: DataFrame, dates: int) -> DataFrame:
     )
     effective = C.effective_rate("rate", F.last("rate", ignorenulls=True).over(before))
     key = ["layout", "customer_currency", "sale_date"]
-    # An array in a struct keeps NULL, which collecting alone would drop.
-    listed = F.transform(F.array_sort(F.collect_set(F.struct("effective"))), lambda r: r["effective"])
-    by_date = each.withColumn("effective", effective).groupBy(*key, "date_no").agg(listed.alias("rates"))
+    by_date = each.withColumn("effective_rate", effective).groupBy(*key, "date_no").agg(R.distinct_rates().alias("rates"))
     # Rates once known only give way to later ones, but a set may still return; ranges are runs of dates.
     order = Window.partitionBy(*key).orderBy("date_no")
     fresh = F.when(F.lag("rates").over(order).eqNullSafe(F.col("rates")), 0).otherwise(1)
@@ -77,15 +75,12 @@ def monthly_revisions(lines: DataFrame, files: DataFrame, rates: DataFrame, days
     # At most every quote in every layout on every date.
     ranges = broadcast_if_small(ranges, 4 * len(days) * feed_bounds(rates)[0])
     joined = sales.join(ranges, key, "left").where("last is null or last >= known")
-    amounts = F.transform(
-        F.coalesce("rates", F.array(F.lit(None).cast("double"))), lambda r: C.eur_amount("units", "customer_price", r)
-    )
     counted = joined.select(
         C.month_start("sale_date").alias("month"),
         F.greatest("known", F.coalesce("first", F.lit(0))).alias("first"),
         F.coalesce("last", F.lit(len(days) - 1)).alias("last"),
         "units",
-        F.array_distinct(amounts).alias("amounts"),
+        S.distinct_amounts().alias("amounts"),
     )
     real = F.filter("amounts", lambda a: a.isNotNull())
     each = counted.groupBy("month", "first", "last").agg(

@@ -15,6 +15,7 @@ from salesledger.operators import storage as ST
 from salesledger.plans.refresh import job_state
 from salesledger.sources import tables as T
 from salesledger.streaming import reports as SR
+from salesledger.streaming import sales as SS
 
 VERDICT_SCHEMA = (
     "file_path string, vendor_number string, report_day date, layout string, "
@@ -74,3 +75,13 @@ def stream_rate_feed(
     rates = SR.read_stream(spark, path, SR.RATES_SCHEMA, max_files)
     SR.rate_days(rates, f"{state}/days", f"{state}/_checkpoint").awaitTermination()
     return ST.read_current(spark, f"{state}/days", RATE_DAYS_SCHEMA)
+
+
+def stream_sales_table(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The euro sales table, kept current while archive reports stream in."""
+    state = job_state(spark, state_dir, "stream_sales")
+    lines, rates = _lines(spark, tables_dir, max_files), T.exchange_rates(spark, tables_dir)
+    SS.keep_sales_table(lines, rates, f"{state}/sales", f"{state}/_checkpoint").awaitTermination()
+    return SS.current_table(spark, f"{state}/sales")

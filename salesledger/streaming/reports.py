@@ -44,7 +44,7 @@ def read_stream(
     return reader.parquet(path)
 
 
-def _run(
+def run_stream(
     stream: DataFrame,
     checkpoint: str,
     batch_fn: Callable[[DataFrame, int], None] | None = None,
@@ -93,7 +93,7 @@ def ingest_reports(
         _write_batch(violations, f"{out_root}/violations", batch_id)
         violations.unpersist()
 
-    return _run(lines, checkpoint, per_batch, available_now=available_now)
+    return run_stream(lines, checkpoint, per_batch, available_now=available_now)
 
 
 def validate_inbox(
@@ -116,7 +116,7 @@ def validate_inbox(
         _write_batch(verdicts, f"{out_root}/verdicts", batch_id)
         _write_batch(violations, f"{out_root}/quarantine", batch_id)
 
-    return _run(lines, checkpoint, per_batch, available_now=available_now)
+    return run_stream(lines, checkpoint, per_batch, available_now=available_now)
 
 
 def daily_units(
@@ -132,7 +132,7 @@ def daily_units(
         F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units")
     )
 
-    return _run(totals, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
+    return run_stream(totals, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
 
 
 def rate_days(
@@ -150,7 +150,7 @@ def rate_days(
         best.alias("_best"), F.count(F.lit(1)).alias("quotes")
     ).select("currency", "day", F.col("_best.rate").alias("rate"), "quotes")
 
-    return _run(per_day, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
+    return run_stream(per_day, checkpoint, _versions_kept(out_root), output_mode="complete", available_now=available_now)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from salesledger.operators import rates as R
-from salesledger.plans import loading, store_audits, streams
+from salesledger.operators import storage as ST
+from salesledger.plans import conversion, loading, store_audits, streams
 from salesledger.sources import tables as T
+from salesledger.streaming import sales
 
 
 def _stage_lines(spark, tables_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -62,3 +65,20 @@ def test_rate_stream_any_order(spark, sf0001):
     got = streams.stream_rate_feed(spark, root, max_files=2)
     best = R.best_daily_quote(rates).select("currency", "day", "rate", "quotes")
     assert spark_rows(got) == spark_rows(best)
+
+
+def test_sales_stream_corrects_rows_after_each_batch(spark, sf0001):
+    root, files = _stage_lines(spark, sf0001, 4)
+    table_dir = os.path.join(root, "tables")
+    os.makedirs(os.path.join(table_dir, "report_lines.parquet"))
+    shutil.copy(os.path.join(sf0001, "exchange_rates.parquet"), table_dir)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for name in files[::-1]:
+        os.link(os.path.join(root, "staged", name), os.path.join(table_dir, "report_lines.parquet", name))
+        got = streams.stream_sales_table(spark, table_dir, state_dir=state, max_files=1)
+        assert spark_rows(got) == spark_rows(conversion.consolidate_sales(spark, table_dir))
+    assert sales.change_log(spark, f"{state}/sales").where("change < 0").count() > 0
+    # A batch that comes again after a stop changes nothing.
+    lines, rates = T.report_lines(spark, table_dir), T.exchange_rates(spark, table_dir)
+    sales.apply_batch(lines, rates, f"{state}/sales", 3)
+    assert len(ST.committed_versions(spark, f"{state}/sales")) == 4
