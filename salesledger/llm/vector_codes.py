@@ -95,7 +95,7 @@ def _integers(column: pa.Array, width: int, parts: int) -> np.ndarray:
     if np.abs(scaled).max(initial=0) > _LARGEST:
         raise ValueError(f"vectors need components within {_LARGEST // SCALE} of zero")
     found[np.arange(width) < lengths[:, None]] = scaled
-    return found.reshape(len(column), parts, -1)
+    return found.reshape(len(column), parts, width // parts)
 
 
 def _moved(vectors: DataFrame, codebooks: np.ndarray) -> np.ndarray:
