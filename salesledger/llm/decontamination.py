@@ -2,11 +2,12 @@
 
 The test items are put into a BM25 index and every passage of every document
 is a query against it. A score is given as a share of what the item scores
-against itself, so one threshold serves all items. As in block-max WAND, a
-passage's score is bounded for each block of items by the sum of its terms'
-highest weights there, and only blocks that can reach the threshold are
-scored. All items above it are then verified by the word shingles of their
-question and their answer that the document holds.
+against itself, so one threshold serves all items. As in block-max WAND, the
+postings of a passage's common terms are skipped at first: what these weigh at
+most can't reach the threshold without one of the others. The others' highest
+weights bound the score for each block of items, and only passages and blocks
+that can reach the threshold are scored. All items above it are then verified
+by the word shingles of their question and their answer that the document holds.
 
 The index travels to the tasks and the documents stay where they are. A large
 set of items is searched in several indexes, one after the other.
@@ -20,7 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,13 +36,21 @@ PASSAGE, STRIDE = 128, 64
 SHINGLE_WORDS = 5
 LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.8
-ITEMS_PER_INDEX = 50_000
+# Bytes of test items in one index, which takes some ten times as much memory.
+BYTES_PER_INDEX = 8_000_000
 _BLOCK = 8
 # Characters of a text that are searched at once.
 _PART = 200_000
+# Postings that are looked at together.
+_POSTINGS = 1_000_000
+# Longer lines aren't compared with items of fewer than five words.
+_SHORT_LINE = 1_000
 _K1, _B = 1.2, 0.75
 
-_WORD = re.compile(r"\w+")
+# Scripts written without spaces, where each character counts as a word: Thai and
+# Lao, Myanmar, Khmer, Japanese kana, and Chinese characters.
+_ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_ALONE}]+|[{_ALONE}]")
 _SPACE = re.compile(r"\s")
 
 
@@ -58,7 +67,7 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 class Item:
     """A test item: the shingles of its question and of its answer, which may be missing."""
 
-    key: str
+    key: str | None
     question: set[tuple[str, ...]]
     answer: set[tuple[str, ...]]
 
@@ -71,9 +80,12 @@ class Postings:
         self.places = np.concatenate([np.empty(0, int)] + [places for places, _ in rows])
         self.weights = np.concatenate([np.empty(0)] + [weights for _, weights in rows])
 
+    def counts(self, terms: np.ndarray) -> np.ndarray:
+        return self.ends[terms + 1] - self.ends[terms]
+
     def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The postings of all ``terms``: which of them, place and weight."""
-        lengths = self.ends[terms + 1] - self.ends[terms]
+        lengths = self.counts(terms)
         which = np.repeat(np.arange(len(terms)), lengths)
         at = np.arange(len(which)) + (self.ends[terms] - (np.cumsum(lengths) - lengths))[which]
         return which, self.places[at], self.weights[at]
@@ -82,14 +94,17 @@ class Postings:
 class ItemIndex:
     """BM25 postings of pieces of test items, with the highest weights per term and per block."""
 
-    def __init__(self, texts: list[tuple[str, str, str]]) -> None:
-        """``texts`` are (key, question, answer); items of fewer than five words prove nothing and are left out."""
+    def __init__(self, texts: list[tuple[str | None, str, str]]) -> None:
+        """``texts`` are (key, question, answer). Items of fewer than five words are only looked for as whole lines."""
+        self.short: dict[tuple[str, ...], list[str | None]] = defaultdict(list)
         self.items: list[Item] = []
         self.item_of: list[int] = []
         pieces: list[list[str]] = []
         for key, question, answer in texts:
             words = words_of(f"{question} {answer}")
             if len(words) < SHINGLE_WORDS:
+                if words:
+                    self.short[tuple(words)].append(key)
                 continue
             parts = -(-len(words) // STRIDE)
             for n in range(parts):
@@ -118,6 +133,7 @@ class ItemIndex:
             pieces.append((places, weights))
             blocks.append((places[starts] // _BLOCK, np.maximum.reduceat(weights, starts)))
         self.pieces, self.blocks = Postings(pieces), Postings(blocks)
+        self.highest = np.array([weights.max() for _, weights in pieces])
 
     def search(self, words: list[str], least: float) -> Iterator[tuple[int, int, float]]:
         """(passage, piece, score) of every passage of ``words`` that scores at least ``least`` against a piece.
@@ -132,10 +148,31 @@ class ItemIndex:
         # A word lies in the passage that starts in its stride and in the one before.
         inside = np.concatenate((np.minimum(stride, last), np.maximum(stride - 1, 0)))
         passages, terms = np.divmod(np.unique(inside * unknown + np.tile(terms[at], 2)), max(unknown, 1))
-        count = len(self.item_of) // _BLOCK + 1
-        which, blocks, weights = self.blocks.of(terms)
-        bounds = np.bincount(passages[which] * count + blocks, weights, (last + 1) * count)
-        can_reach = bounds >= least
+        if not len(terms):
+            return
+        # Passages stay whole, as many at a time as have a bounded number of postings.
+        begins = np.flatnonzero(np.diff(passages, prepend=-1))
+        group = np.cumsum(self.pieces.counts(terms))[begins] // _POSTINGS
+        for first, end in pairwise([*begins[np.flatnonzero(np.diff(group, prepend=-1))], len(terms)]):
+            yield from self._score(passages[first:end], terms[first:end], least)
+
+    def _score(self, passages: np.ndarray, terms: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+        """Results for passages given by their distinct terms, in order of passages."""
+        start, count = passages[0], len(self.item_of) // _BLOCK + 1
+        passages = passages - start
+        order = np.lexsort((self.highest[terms], passages))
+        terms = terms[order]
+        highest = self.highest[terms]
+        reached = np.cumsum(highest)
+        begins = np.flatnonzero(np.diff(passages, prepend=-1))
+        reached -= np.repeat(reached[begins] - highest[begins], np.diff(np.append(begins, len(terms))))
+        # Sums in another order differ in the last bits.
+        enough = least - 1e-9
+        common = reached < enough
+        slack = np.bincount(passages, highest * common, passages[-1] + 1)
+        which, blocks, weights = self.blocks.of(terms[~common])
+        bounds = np.bincount(passages[~common][which] * count + blocks, weights, len(slack) * count)
+        can_reach = (bounds > 0) & (bounds + np.repeat(slack, count) >= enough)
         hopeful = can_reach.reshape(-1, count).any(axis=1)[passages]
         passages, terms = passages[hopeful], terms[hopeful]
         which, pieces, weights = self.pieces.of(terms)
@@ -143,7 +180,8 @@ class ItemIndex:
         pairs, which = np.unique((passages[which] * len(self.item_of) + pieces)[scored], return_inverse=True)
         scores = np.bincount(which, weights[scored], len(pairs))
         for n in np.flatnonzero(scores >= least):
-            yield *map(int, divmod(pairs[n], len(self.item_of))), float(scores[n])
+            passage, piece = divmod(int(pairs[n]), len(self.item_of))
+            yield passage + int(start), piece, float(scores[n])
 
     def leaks(self, text: str, least_score: float, least_overlap: float) -> list[tuple[str, float, float, float | None]]:
         """(item, score, question overlap, answer overlap) of the items that a document holds."""
@@ -158,6 +196,9 @@ class ItemIndex:
                 best[item] = max(best.get(item, 0.0), score)
                 held[item] |= shingles(words[passage * STRIDE : passage * STRIDE + PASSAGE])
         found = []
+        if self.short:
+            lines = {tuple(words_of(line)) for line in text.split("\n") if len(line) <= _SHORT_LINE}
+            found += [(key, 1.0, 1.0, None) for words in lines & self.short.keys() for key in self.short[words]]
         for number, score in best.items():
             item = self.items[number]
             question, answer = (overlap(part, held[number]) for part in (item.question, item.answer))
@@ -190,17 +231,17 @@ def leaks_of(index: ItemIndex, text: Column, least_score: float, least_overlap:
     return find(text)
 
 
-def item_indexes(items: DataFrame, per_index: int = ITEMS_PER_INDEX) -> Iterator[ItemIndex]:
-    """Indexes of the test items (item_id, text), each of about ``per_index`` at most.
+def item_indexes(items: DataFrame, per_index: int = BYTES_PER_INDEX) -> Iterator[ItemIndex]:
+    """Indexes of the test items (item_id, text), each of about ``per_index`` bytes of text.
 
     What follows the last question mark of an item is its answer.
     """
     usable = items.where("text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
-    count = -(-usable.count() // per_index)
+    count = -(-(usable.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // per_index)
     for part in range(count):
         rows = usable.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == part).distinct().collect()
         texts = []
-        for item, text in sorted((r["item"] or "", r["text"]) for r in rows):
+        for item, text in sorted(map(tuple, rows), key=lambda row: (row[0] or "", row[1])):
             question, mark, answer = text.rpartition("?")
             texts.append((item, question, answer) if mark and words_of(question) else (item, text, ""))
         yield ItemIndex(texts)
@@ -211,8 +252,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document of ``docs`` and test item in it: doc_id, item_id, score and both overlaps.
 
-    Missing and empty texts hold nothing; repeated documents and items give a
-    row each time. An item without an answer has no answer overlap.
+    Missing and empty texts hold nothing. Repeated documents give a row each
+    time; of items with equal id and text one counts. An item without an id is
+    found like any other. One without an answer has no answer overlap. Items of
+    fewer than five words are found where a line says the same and nothing else.
     """
     columns = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
     item_type = items.schema["item_id"].dataType

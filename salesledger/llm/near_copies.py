@@ -31,6 +31,8 @@ MOST_BITS = 4
 _SEED = 42
 # Shingles whose bits are counted at once.
 _CHUNK = 100_000
+# Tasks that the rows of one group are dealt to.
+_SHARES = 32
 
 
 def simhash(text: bytes, width: int = SHINGLE_WORDS) -> int:
@@ -235,8 +237,10 @@ def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits:
     )
     in_order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_hash")
     first = rows.groupBy("component").agg(F.min(in_order)["row_hash"].alias("first"), F.sum("times").alias("size"))
+    # A large group's rows are dealt to several tasks, each with its own copy of the group's first.
+    copies = first.where("size > 1").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
     members = saved(
-        rows.join(first.where("size > 1"), "component").select("row_hash", "times", F.expr("row_hash = first").alias("stays"))
+        rows.withColumn("share", F.pmod("row_hash", F.lit(_SHARES)).cast("int")).join(copies, ["component", "share"]).select("row_hash", "times", F.expr("row_hash = first").alias("stays"))
     )
     apart = members.where("not stays or times > 1")
     repeated = members.where("stays and times > 1")

@@ -204,6 +204,37 @@ def test_leak_search_equals_scoring_everything():
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in got)
 
 
+def test_items_without_ids_short_items_and_scripts_without_spaces(spark):
+    chinese = "今天天气很好我们去公园散步吧"
+    items = [(None, "a b c d e f g h"), (7, "two words"), (7, "two words"), (8, f"{chinese}")]
+    items = spark.createDataFrame(items, "item_id int, text string")
+    texts = ["x a b c d e f g h y", "first\n Two words! \nlast", "two words more", f"前面{chinese}后面", None]
+    docs = table(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    found = decontamination.find_leaks(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(0, None), (1, 7), (3, 8)]
+
+
+def test_scores_equal_bm25_written_out():
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(40)]
+    texts = [rng.choice(words, rng.integers(5, 60)).tolist() for _ in range(30)]
+    index = decontamination.ItemIndex([(str(i), " ".join(t), "") for i, t in enumerate(texts)])
+    query = rng.choice(words, 100).tolist()
+    average = sum(map(len, texts)) / len(texts)
+
+    def bm25(terms: set[str], text: list[str]) -> float:
+        score = 0.0
+        for term in terms & set(text):
+            holders, times = sum(term in t for t in texts), text.count(term)
+            score += math.log(1 + (30 - holders + 0.5) / (holders + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(text) / average))
+        return score
+
+    want = {i: bm25(set(query), t) / bm25(set(t), t) for i, t in enumerate(texts)}
+    got = {piece: score for _, piece, score in index.search(query, 0.5)}
+    assert got.keys() == {i for i, score in want.items() if score >= 0.5}
+    assert got and all(math.isclose(got[i], want[i]) for i in got)
+
+
 def test_question_and_answer_must_both_be_held():
     question = "which of these seven rivers runs through the old town"
     index = decontamination.ItemIndex([("q", question, "the long green river")])
