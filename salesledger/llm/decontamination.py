@@ -50,12 +50,15 @@ _K1, _B = 1.2, 0.75
 # Scripts written without spaces, where each character counts as a word: Thai and
 # Lao, Myanmar, Khmer, Japanese kana, and Chinese characters.
 _ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_WORD = re.compile(rf"[^\W{_ALONE}]+|[{_ALONE}]")
+_WORD, _LONE_CHARACTER = re.compile(r"\w+"), re.compile(f"[{_ALONE}]")
+_WORD_OR_CHARACTER = re.compile(rf"[^\W{_ALONE}]+|[{_ALONE}]")
 _SPACE = re.compile(r"\s")
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    # Most texts have no such script, and the simple pattern is much faster.
+    simple = text.isascii() or not _LONE_CHARACTER.search(text)
+    return (_WORD if simple else _WORD_OR_CHARACTER).findall(text.lower())
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -148,6 +151,9 @@ class ItemIndex:
         # A word lies in the passage that starts in its stride and in the one before.
         inside = np.concatenate((np.minimum(stride, last), np.maximum(stride - 1, 0)))
         passages, terms = np.divmod(np.unique(inside * unknown + np.tile(terms[at], 2)), max(unknown, 1))
+        # Sums in another order differ in the last bits.
+        promising = np.bincount(passages, self.highest[terms], 1)[passages] >= least - 1e-9
+        passages, terms = passages[promising], terms[promising]
         if not len(terms):
             return
         # Passages stay whole, as many at a time as have a bounded number of postings.
@@ -160,19 +166,13 @@ class ItemIndex:
         """Results for passages given by their distinct terms, in order of passages."""
         start, count = passages[0], len(self.item_of) // _BLOCK + 1
         passages = passages - start
-        order = np.lexsort((self.highest[terms], passages))
-        terms = terms[order]
         highest = self.highest[terms]
-        reached = np.cumsum(highest)
-        begins = np.flatnonzero(np.diff(passages, prepend=-1))
-        reached -= np.repeat(reached[begins] - highest[begins], np.diff(np.append(begins, len(terms))))
-        # Sums in another order differ in the last bits.
-        enough = least - 1e-9
-        common = reached < enough
+        # A passage's common terms stay below the threshold even together.
+        common = highest < least / (2 * PASSAGE)
         slack = np.bincount(passages, highest * common, passages[-1] + 1)
         which, blocks, weights = self.blocks.of(terms[~common])
         bounds = np.bincount(passages[~common][which] * count + blocks, weights, len(slack) * count)
-        can_reach = (bounds > 0) & (bounds + np.repeat(slack, count) >= enough)
+        can_reach = (bounds > 0) & (bounds + np.repeat(slack, count) >= least - 1e-9)
         hopeful = can_reach.reshape(-1, count).any(axis=1)[passages]
         passages, terms = passages[hopeful], terms[hopeful]
         which, pieces, weights = self.pieces.of(terms)
