@@ -38,6 +38,7 @@ def source_targets(
     by_limit = Window.orderBy("full_at", F.col("source").asc_nulls_last())
     earlier = by_limit.rowsBetween(Window.unboundedPreceding, -1)
     later = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    all_by_limit = by_limit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         facts.groupBy("source")
@@ -52,7 +53,7 @@ def source_targets(
         )
         .withColumn("open_level", F.when(F.col("full_at") > F.col("level"), F.col("level")))
         # The level at the first source that stays below its limit holds for all after it.
-        .withColumn("level", F.first("open_level", ignorenulls=True).over(everything.orderBy("full_at")))
+        .withColumn("level", F.first("open_level", ignorenulls=True).over(all_by_limit))
         .select(
             "source",
             "source_size",

@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from corpora import odd_rows, table
@@ -77,6 +79,10 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, folder):
         shard_of[row["text_crc32"]].add(row["shard"])
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shard_of.values())
+    assert {row["law"] for row in found} == {"bytes"} and {row["grown_shard"] for row in found} == {None}
+    assert set(slots) <= set(range(24))
+    crc = {r[0]: zlib.crc32((r[1] or "").encode()) for r in odd_rows()}
+    assert all(row["text_crc32"] == crc[row["doc_id"]] for row in found)
     sizes = {r[0]: len((r[1] or "").encode()) + 8 for r in odd_rows()}
     assert all(row["size"] == sizes[row["doc_id"]] for row in found)
 
@@ -113,6 +119,14 @@ def test_assigned_shards_keep_rows_and_columns(spark):
     assert sorted(map(repr, found.drop("shard").collect())) == sorted(map(repr, docs.collect()))
 
 
+def test_shards_of_many_texts_have_even_sizes(spark):
+    docs = table(spark, [(i, f"{i} " * (1 + i * 31 % 97), "en", "s") for i in range(4_000)])
+    sizes = Counter()
+    for row in sharding.assign_shards(docs, 8).collect():
+        sizes[row["shard"]] += len(row["text"]) + 8
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) < 0.01 * sum(sizes.values()) / 8
+
+
 def test_languages_on_held_out_texts(spark, tmp_path):
     rng = np.random.default_rng(3)
     alphabets = {"aa": "abcdefg", "bb": "mnopqrs", "cc": "бвгдежз"}
@@ -335,7 +349,29 @@ def test_cuckoo_index_follows_a_plain_set():
         elif key not in plain:
             index.insert(key, [1])
             plain.add(key)
-    assert set(index.values) == plain
+    assert {key for key, _ in index.items()} == plain and len(index) == len(plain)
+
+
+def test_texts_are_indexed_a_stretch_at_a_time(monkeypatch):
+    """Copies and withdrawals stay with their digest when a task changes its index."""
+    monkeypatch.setattr(exact_dedup, "MOST_KEYS", 3)
+    rows = [(bytes([n]) * 32, False, 1, n * 10 + copy) for n in range(20) for copy in range(1 + n % 3)]
+    rows += [(bytes([n]) * 32, True, 0, None) for n in range(0, 20, 4)]
+    rows.sort(key=lambda r: r[:2])
+    rank = [{"shorter": 0, "no_id": False, "doc_id": r[3]} for r in rows]
+    columns = [pa.array(c) for c in list(zip(*rows))[:3]] + [pa.array(rank)]
+    batch = pa.record_batch(columns, ["digest", "withdrawn", "copies", "best"])
+    found = [r for b in exact_dedup._index_digests(batch.slice(i, 7) for i in range(0, len(rows), 7)) for r in b.to_pylist()]
+    want = {(bytes([n]) * 32, n * 10, 1 + n % 3) for n in range(20) if n % 4}
+    assert len(found) == len(want) and {tuple(r.values()) for r in found} == want
+
+
+def test_tied_sources_share_one_level(spark):
+    """Sources whose limits are met at the same level get targets in proportion to their weights."""
+    facts = spark.createDataFrame([("a", 500), ("b", 200), ("c", 100), ("d", 500), ("e", 200)], "source string, size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(facts).collect()}
+    want = targets_step_by_step({"a": 500, "b": 200, "c": 100, "d": 500, "e": 200})
+    assert all(math.isclose(found[s], want[s], rel_tol=1e-9) for s in want)
 
 
 def test_dropped_lines_equal_reading_in_order(spark, folder):
