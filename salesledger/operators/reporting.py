@@ -104,6 +104,44 @@ def subscription_activity(sales: DataFrame) -> DataFrame:
     )
 
 
+def _term_end(date: str, period: str) -> F.Column:
+    """The day after a subscription period that starts on ``date``; one day where the period can't be read."""
+    # No real term needs more than five digits.
+    pattern = r"^0*([1-9][0-9]{0,4}) (Day|Month|Year)s?\z"
+    unit = F.regexp_extract(period, pattern, 2)
+    number = F.regexp_extract(period, pattern, 1).try_cast("int")
+    return (
+        F.when(unit == "Day", F.date_add(date, number))
+        .when(unit == "Month", F.add_months(date, number))
+        .when(unit == "Year", F.add_months(date, number * 12))
+        .otherwise(F.date_add(date, 1))
+    )
+
+
+def subscription_schedule(sales: DataFrame) -> DataFrame:
+    """Each subscription sale spread evenly over the days it pays for, per app and month.
+
+    Sales of one day and period are summed first, so that only the sums are
+    repeated for the months of their term.
+    """
+    subs = sales.where(F.col("subscription").isin("New", "Renewal") & F.col("date").isNotNull())
+    terms = (
+        subs.where(F.col("eur_amount").isNotNull())
+        .groupBy("apple_id", "date", _term_end("date", "period").alias("end"))
+        .agg(F.sum("eur_amount").alias("eur"))
+    )
+    months = F.sequence(C.month_start("date"), C.month_start(F.date_sub("end", 1)), F.expr("interval 1 month"))
+    spread = terms.withColumn("month", F.explode(months)).withColumn("next_month", F.add_months("month", 1))
+    days_here = F.datediff(F.least("end", "next_month"), F.greatest("date", "month"))
+    days_later = F.greatest(F.datediff("end", "next_month"), F.lit(0))
+    day_share = F.col("eur") / F.datediff("end", "date")
+    return spread.groupBy("apple_id", "month").agg(
+        F.sum(F.when(F.col("date") >= F.col("month"), F.col("eur")).otherwise(F.lit(0.0))).alias("billed_eur"),
+        F.sum(day_share * days_here).alias("earned_eur"),
+        F.sum(day_share * days_later).alias("deferred_eur"),
+    )
+
+
 def free_vs_paid(sales: DataFrame) -> DataFrame:
     price = F.col("customer_price")
 

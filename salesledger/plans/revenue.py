@@ -53,6 +53,11 @@ def subscription_activity(spark: SparkSession, tables_dir: str, table: str | Non
     return RE.subscription_activity(_sales(spark, tables_dir, table))
 
 
+def subscription_revenue_schedule(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Monthly billed and earned subscription revenue per app, and the balance still owed as service."""
+    return RE.subscription_schedule(_sales(spark, tables_dir, table))
+
+
 def free_vs_paid_units(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Daily units at zero, positive and negative prices."""
     return RE.free_vs_paid(_sales(spark, tables_dir, table))

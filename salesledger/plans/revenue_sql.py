@@ -167,3 +167,36 @@ SELECT s.customer_currency, s.month, s.local_revenue, s.eur_revenue, a.previous_
 FROM sold s
 LEFT JOIN averages a ON a.currency = s.customer_currency AND a.month = s.month
 """
+
+# Day by day: every sale has a row for each day of its term.
+SUBSCRIPTION_REVENUE_SCHEDULE_SQL = _SALES + r"""
+, terms AS (
+    SELECT apple_id, date, eur_amount,
+           CAST(CASE WHEN NOT regexp_full_match(coalesce(period, ''), '0*[1-9][0-9]{0,4} (Day|Month|Year)s?')
+                     THEN date + INTERVAL 1 DAY
+                     WHEN period LIKE '% Day%' THEN date + to_days(CAST(split_part(period, ' ', 1) AS INTEGER))
+                     WHEN period LIKE '% Month%' THEN date + to_months(CAST(split_part(period, ' ', 1) AS INTEGER))
+                     ELSE date + to_years(CAST(split_part(period, ' ', 1) AS INTEGER)) END AS DATE) AS term_end
+    FROM sales WHERE subscription IN ('New', 'Renewal') AND date IS NOT NULL AND eur_amount IS NOT NULL
+), days AS (
+    SELECT apple_id, date, CAST(day AS DATE) AS day, sum(share) AS share
+    FROM (SELECT apple_id, date, eur_amount / (term_end - date) AS share,
+                 unnest(range(CAST(date AS TIMESTAMP), CAST(term_end AS TIMESTAMP), INTERVAL 1 DAY)) AS day FROM terms)
+    GROUP BY ALL
+), earned AS (
+    SELECT apple_id, CAST(date_trunc('month', day) AS DATE) AS month, sum(share) AS earned_eur FROM days GROUP BY 1, 2
+), billed AS (
+    SELECT apple_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(eur_amount) AS billed_eur
+    FROM terms GROUP BY 1, 2
+), deferred AS (
+    SELECT e.apple_id, e.month, sum(d.share) AS deferred_eur
+    FROM earned e JOIN days d ON d.apple_id IS NOT DISTINCT FROM e.apple_id
+        AND d.date <= last_day(e.month) AND d.day > last_day(e.month)
+    GROUP BY 1, 2
+)
+SELECT e.apple_id, e.month, coalesce(b.billed_eur, 0) AS billed_eur, e.earned_eur,
+       coalesce(d.deferred_eur, 0) AS deferred_eur
+FROM earned e
+LEFT JOIN billed b ON b.apple_id IS NOT DISTINCT FROM e.apple_id AND b.month = e.month
+LEFT JOIN deferred d ON d.apple_id IS NOT DISTINCT FROM e.apple_id AND d.month = e.month
+"""
