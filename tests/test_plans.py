@@ -7,8 +7,11 @@ from salesledger.plans import conversion, rate_feed
 
 
 def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan that ran, after adaptive changes."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.partition("== Initial Plan ==")[0]
 
 
 def test_flagship_plan(spark, sf0001):
