@@ -9,7 +9,7 @@ from salesledger.functions import columns as C
 from salesledger.operators import backfill as B
 from salesledger.operators import reports as RP
 from salesledger.operators import store as ST
-from salesledger.session import saved
+from salesledger.session import saved_keys
 
 REFILED = "refiled"
 DROPPED = "dropped"
@@ -52,10 +52,10 @@ def misfiled_reports(files: DataFrame, lines: DataFrame) -> DataFrame:
     archive = B.stored_files(files).where("size_bytes > 0 and layout is not null and vendor_number is not null")
     archive = archive.withColumn("day_layout", C.day_layout("report_day")).where("day_layout is not null")
     # One row for each file: nothing as large as the lines.
-    misfiled = archive.where("layout <> day_layout").select("file_path", *key)
+    misfiled = saved_keys(archive.where("layout <> day_layout").select("file_path", *key))
     filed = archive.where("layout = day_layout").select(F.col("file_path").alias("filed_path"), *key)
     first = misfiled.join(filed, key, "left_anti").groupBy(*key).agg(F.min("file_path").alias("filed_path"))
-    pairs = saved(misfiled.join(filed.unionByName(first), key))
+    pairs = saved_keys(misfiled.join(filed.unionByName(first), key))
 
     data = RP.data_lines(lines).select("file_path", "line")
     compared = pairs.where("file_path <> filed_path")

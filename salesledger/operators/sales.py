@@ -38,10 +38,11 @@ def with_sale_date(typed: DataFrame, strict: bool = True) -> DataFrame:
     return typed.withColumn("sale_date", parse("begin_date"))
 
 
-def sale_rows(typed: DataFrame, labelled: bool = True, counted: bool = False) -> DataFrame:
+def sale_rows(typed: DataFrame, labelled: bool = True, counted: bool = False, tasks: int | None = None) -> DataFrame:
     """The distinct published rows of each layout as they are before the conversion to euros.
 
-    ``counted`` adds ``lines``, the number of lines behind each row.
+    ``counted`` adds ``lines``, the number of lines behind each row. The rows
+    are compared in ``tasks`` tasks, or in as many as the session sets.
     """
     rows = with_sale_date(typed).select(
         "layout",
@@ -60,6 +61,8 @@ def sale_rows(typed: DataFrame, labelled: bool = True, counted: bool = False) ->
     )
     if not labelled:
         rows = rows.drop("product_type")
+    if tasks:
+        rows = rows.repartition(tasks, *rows.columns)
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("lines")) if counted else rows.distinct()
 
 
@@ -86,6 +89,7 @@ def consolidate(
     keep_layout: bool = False,
     method: str = "carry",
     rate_bound: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The euro sales table from typed archive lines of any set of layouts.
 
@@ -97,7 +101,7 @@ def consolidate(
     the plan: the keys for the rates and the rows to convert both read it, and
     the rows stay where they are until the last repeats are gone.
     """
-    rows = sale_rows(typed, labelled)
+    rows = sale_rows(typed, labelled, tasks=tasks)
     if method == "carry":
         converted = R.join_rates(rows, rates, rate_rows_bound=rate_bound)
     elif method == "as_of":

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesledger.functions.sizing import line_tasks
 from salesledger.operators import corrections as CR
 from salesledger.operators import ledger as L
 from salesledger.operators import reports as RP
@@ -18,7 +19,7 @@ from salesledger.operators import sales as S
 from salesledger.operators import storage as ST
 from salesledger.plans.refresh import PUBLISHED_VIEW, job_state, open_store
 from salesledger.plans.store_audits import compare_deliveries
-from salesledger.session import saved
+from salesledger.session import saved, saved_keys
 from salesledger.sources import tables as T
 
 
@@ -27,7 +28,7 @@ def _publish(store: L.ReportStore, rates: DataFrame, state: str) -> DataFrame:
     built_from = f"{state}/built_from"
     corrected = ST.current_version(store.spark, store.corrected_root) or "0"
     if ST.current_version(store.spark, built_from) != corrected:
-        L.rebuild_and_publish(store.lines(), rates, state)
+        L.rebuild_and_publish(RP.dealt_lines(store.lines()), rates, state)
         ST.commit(store.spark, built_from, corrected)
     return L.read_published(store.spark, f"{state}/published", view=PUBLISHED_VIEW)
 
@@ -42,14 +43,14 @@ def apply_restated_reports(spark: SparkSession, tables_dir: str, state_dir: str
     """
     state = job_state(spark, state_dir, "restatements")
     store, rates = open_store(spark, tables_dir, state), T.exchange_rates(spark, tables_dir)
-    before = S.consolidate(RP.typed_report_lines(store.lines()), rates)
-
     lines, files = store.lines(), store.files()
+    before = S.consolidate(RP.typed_report_lines(lines), rates, tasks=line_tasks(lines))
+
     restated = compare_deliveries(files, lines).where("not identical")
-    restated = saved(restated.select(F.col("inbox_path").alias("file_path"), "archive_path"))
+    restated = saved_keys(restated.select(F.col("inbox_path").alias("file_path"), "archive_path"))
     delivered = lines.join(restated, "file_path")
     violations = saved(RP.load_violations(delivered.select("file_path", "line_no", "line")))
-    accepted = saved(restated.join(violations, "file_path", "left_anti"))
+    accepted = saved_keys(restated.join(violations, "file_path", "left_anti"))
     on_record = store.corrections("violations").select("file_path").distinct()
     new_violations = violations.join(on_record, "file_path", "left_anti")
     if not (accepted.isEmpty() and new_violations.isEmpty()):
@@ -70,7 +71,7 @@ def repair_misfiled_reports(spark: SparkSession, tables_dir: str, state_dir: str
     state = job_state(spark, state_dir, "misfiled")
     store = open_store(spark, tables_dir, state)
     lines, files = store.lines(), store.files()
-    found = saved(CR.misfiled_reports(files, lines))
+    found = saved_keys(CR.misfiled_reports(files, lines))
     gone = found.where(F.col("action") != CR.CONFLICT)
     if not gone.isEmpty():
         moved = found.where("new_path is not null").select("file_path", "new_path", "day_layout")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,10 +10,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from builders import LINES_SCHEMA, archive_path
 from compare import duck, normalise, spark_rows
+from salesledger.functions import columns as C
 from salesledger.layouts import LAYOUTS
 from salesledger.operators import ledger as L
 from salesledger.plans import conversion, corrections, refresh, store_audits
+from salesledger.session import saved_keys
 
 
 def tables_with_lines(spark, tables_dir: str, lines) -> str:
@@ -90,3 +94,13 @@ def test_misfiled_reports(spark, request, data):
     assert spark_rows(published) == spark_rows(conversion.consolidate_sales(spark, mended))
     again = spark_rows(corrections.repair_misfiled_reports(spark, tables, state_dir=state))
     assert again == [row for row in want if row[2] == (1, "conflict")]
+
+
+def test_keys_from_file_names_are_not_parsed_again_on_every_line(spark):
+    path = archive_path("v4", dt.date(2016, 10, 1))
+    files = spark.createDataFrame([(path,)], "file_path string").withColumn("vendor_number", C.file_vendor("file_path"))
+    keys = saved_keys(files.where("vendor_number is not null"))
+    lines = spark.createDataFrame([(path, 2, "a"), ("other", 2, "b")], LINES_SCHEMA)
+    joined = lines.join(keys, "file_path")
+    assert [tuple(r) for r in joined.collect()] == [(path, 2, "a", "1")]
+    assert "regexp_extract" not in joined._jdf.queryExecution().optimizedPlan().toString()
