@@ -10,7 +10,7 @@ from salesledger.operators import backfill as B
 from salesledger.operators import reports as RP
 from salesledger.operators import storage as STG
 from salesledger.operators import store as ST
-from salesledger.session import work_dir
+from salesledger.session import saved_keys, work_dir
 from salesledger.sources import tables as T
 
 
@@ -45,7 +45,7 @@ def empty_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines repeated verbatim within one report file."""
-    lines = RP.data_lines(T.report_lines(spark, tables_dir), prefix=None)
+    lines = RP.data_lines(RP.dealt_lines(T.report_lines(spark, tables_dir)), prefix=None)
     return (
         lines.groupBy("file_path", "line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
@@ -140,8 +140,8 @@ def compare_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     archived = files.where(F.col("layout").isNotNull()).groupBy(
         "layout", "vendor_number", "report_day"
     ).agg(F.min("file_path").alias("archive_path"))
-    pairs = inbox.join(archived, ["layout", "vendor_number", "report_day"]).select(
-        "inbox_path", "archive_path"
+    pairs = saved_keys(
+        inbox.join(archived, ["layout", "vendor_number", "report_day"]).select("inbox_path", "archive_path")
     )
     lines = RP.data_lines(lines, prefix=None).select("file_path", "line")
     inbox_side = lines.join(pairs, lines["file_path"] == pairs["inbox_path"]).select(
