@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.functions import columns as C
+from salesledger.functions.sizing import line_tasks
 from salesledger.layouts import LEGACY_LAYOUTS
 from salesledger.operators import rates as R
 from salesledger.operators import reports as RP
@@ -26,11 +27,15 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.exchange_rates(spark, tables_dir)
 
 
+def _tasks(spark: SparkSession, tables_dir: str) -> int:
+    return line_tasks(T.report_lines(spark, tables_dir))
+
+
 def _consolidate(
     spark: SparkSession, tables_dir: str, layouts: tuple[str, ...] | None = None, **kwargs
 ) -> DataFrame:
     typed = _typed(spark, tables_dir, layouts=layouts, whole_units=kwargs.pop("whole_units", False))
-    return S.consolidate(typed, _rates(spark, tables_dir), **kwargs)
+    return S.consolidate(typed, _rates(spark, tables_dir), tasks=_tasks(spark, tables_dir), **kwargs)
 
 
 def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def consolidate_legacy_unlabelled(spark: SparkSession, tables_dir: str) -> DataF
 
 def consolidate_sales_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales table converted with the latest known rate on or before each sale date."""
-    return S.consolidate(_typed(spark, tables_dir), _rates(spark, tables_dir), method="as_of")
+    return _consolidate(spark, tables_dir, method="as_of")
 
 
 def consolidate_sales_whole_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +139,7 @@ def reconcile_published_sales(spark: SparkSession, tables_dir: str) -> DataFrame
     Lines that agree in the published columns are counted once with their
     number; the rate join and the count of published rows run on those.
     """
-    rows = S.sale_rows(_typed(spark, tables_dir), counted=True)
+    rows = S.sale_rows(_typed(spark, tables_dir), counted=True, tasks=_tasks(spark, tables_dir))
     joined = R.join_rates(rows, _rates(spark, tables_dir))
     amount = C.eur_amount("units", "customer_price", "effective_rate")
     # Quotes of one row: how many, and how many different amounts they make.
@@ -170,7 +175,8 @@ def distinct_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     group = [c for c in keyed.columns if c != "line"]
     return (
-        keyed.groupBy(*group)
+        keyed.repartition(_tasks(spark, tables_dir), *group)
+        .groupBy(*group)
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("line").alias("distinct_texts"))
         .where(F.col("lines") >= 2)
         .withColumn("units_dropped", F.col("units").cast("bigint") * (F.col("lines") - 1))
