@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+from builders import LINES_SCHEMA, archive_path, line
 from compare import spark_rows
+from salesledger.operators import reports as RP
 from salesledger.plans import conversion, rate_feed
 
 
@@ -40,3 +45,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         assert spark_rows(rate_feed.daily_rates(spark, sf0001)) == days
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_methods_that_type_lines_are_short_enough_to_compile(spark, capsys):
+    lines = spark.createDataFrame([(archive_path("v4", dt.date(2016, 9, 13)), 2, line("v4"))], LINES_SCHEMA)
+    RP.typed_report_lines(lines).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java interprets methods of more than 8,000 bytes for good, which made loading three times slower.
+    assert sizes and max(sizes) < 8000
