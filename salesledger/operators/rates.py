@@ -124,6 +124,28 @@ def join_rates(
     return joined.drop("_m_layout", "_m_currency", "_m_day")
 
 
+def join_rate_sets(sales: DataFrame, rates: DataFrame, rate_rows_bound: int | None = None) -> DataFrame:
+    """Attach ``rates``: the different effective rates of the quotes that a sale meets, NULL if it meets none.
+
+    The same quotes and rates as in :func:`join_rates`, with one row for each sale.
+    """
+    met = matched_rates(sale_keys(sales), rates).groupBy(
+        F.col("layout").alias("_m_layout"), F.col("currency").alias("_m_currency"), F.col("rate_day").alias("_m_day")
+    ).agg(distinct_rates().alias("rates"))
+    if rate_rows_bound is None:
+        rate_rows_bound = feed_bounds(rates)[0]
+    # Each quote appears at most once per layout.
+    met = broadcast_if_small(met, bound=4 * rate_rows_bound)
+    joined = sales.join(
+        met,
+        (sales["layout"] == met["_m_layout"])
+        & (sales["customer_currency"] == met["_m_currency"])
+        & (sales["sale_date"] == met["_m_day"]),
+        "left",
+    )
+    return joined.drop("_m_layout", "_m_currency", "_m_day")
+
+
 def literal_join_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """The same result by the textbook plan: join every line, then window over all joined rows.
 

@@ -72,14 +72,10 @@ def distinct_amounts(rates: str = "rates") -> Column:
     return F.array_distinct(F.transform(rates, lambda rate: C.eur_amount("units", "customer_price", rate)))
 
 
-def distinct_sales(converted: DataFrame) -> DataFrame:
-    """Converted rows in the published columns, repeats within a layout removed.
-
-    Several quotes of a day can give a row the same amount more than once.
-    """
-    amount = C.eur_amount("units", "customer_price", "effective_rate").alias("eur_amount")
-    published = converted.withColumnRenamed("sale_date", "date").select("*", amount)
-    return published.select("layout", *[c for c in SALES_COLUMNS if c in published.columns]).distinct()
+def published_sales(converted: DataFrame, amount: Column) -> DataFrame:
+    """Converted rows in the published columns, with their layout."""
+    published = converted.withColumnRenamed("sale_date", "date").withColumn("eur_amount", amount)
+    return published.select("layout", *[c for c in SALES_COLUMNS if c in published.columns])
 
 
 def consolidate(
@@ -98,17 +94,18 @@ def consolidate(
     latest known rate on or before the sale date, one rate per line.
 
     Repeats are removed before the conversion, by the one large shuffle of
-    the plan: the keys for the rates and the rows to convert both read it, and
-    the rows stay where they are until the last repeats are gone.
+    the plan: the keys for the rates and the rows to convert both read it. Several
+    quotes of a day can give a row the same amount; these are compared within
+    the row, so the converted rows need no second search for repeats.
     """
     rows = sale_rows(typed, labelled, tasks=tasks)
     if method == "carry":
-        converted = R.join_rates(rows, rates, rate_rows_bound=rate_bound)
+        out = published_sales(R.join_rate_sets(rows, rates, rate_bound), F.explode(distinct_amounts()))
     elif method == "as_of":
         converted = R.join_as_of(rows, rates, calendar_bound=rate_bound)
+        out = published_sales(converted, C.eur_amount("units", "customer_price", "effective_rate"))
     else:
         raise ValueError(f"unknown rate method {method!r}")
-    out = distinct_sales(converted)
     return out if keep_layout else out.drop("layout")
 
 

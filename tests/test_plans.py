@@ -28,6 +28,13 @@ def test_flagship_plan(spark, sf0001):
     assert plan.count("Window") == 1
 
 
+def test_converted_sales_are_not_grouped_again(spark, sf0001):
+    # Rows are distinct before the conversion; comparing them again moved the whole table once more.
+    for build in (conversion.consolidate_sales, conversion.consolidate_sales_as_of):
+        grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)", _plan(build(spark, sf0001)))
+        assert any("title" in keys for keys in grouped) and not any("eur_amount" in keys for keys in grouped)
+
+
 def test_scan_prunes_and_pushes(spark, sf0001):
     df = conversion.consolidate_legacy_sales(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
