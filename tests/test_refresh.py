@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from salesledger.operators import ledger as L
@@ -52,6 +55,28 @@ def test_restart_equals_uninterrupted_run(spark, sf001):
     assert spark_rows(refresh.restart_after_failed_refresh(spark, sf001, state_dir=_state())) == whole
 
 
+def test_restart_goes_on_with_loaded_tables_of_the_same_archive(spark, sf0001, monkeypatch):
+    state, loads, load = _state(), [], L.load_layout_tables
+    monkeypatch.setattr(L, "load_layout_tables", lambda *args: loads.append(load(*args)) or loads[-1])
+    tables = f"{_state()}/tables"
+    shutil.copytree(sf0001, tables, copy_function=shutil.copyfile)
+    os.chmod(tables, 0o755)
+    for stop in ("loading", "publishing"):
+        with pytest.raises(L.StopRequested):
+            refresh.refresh(spark, tables, state, stop_at=stop)
+    assert len(loads) == 1
+    # A report that arrives after the stop belongs to the restarted run's table.
+    lines = spark.read.parquet(f"{sf0001}/report_lines.parquet")
+    late = lines.where("file_path like 'archive/%'").withColumn("file_path", F.replace("file_path", F.lit("S_D_"), F.lit("S_D_9")))
+    late = late.withColumn("line", F.when(F.col("line_no") > 1, F.regexp_replace("line", "^((?:[^\t]*\t){5})[^\t]*", "$1late")).otherwise(F.col("line")))
+    os.rename(f"{tables}/report_lines.parquet", f"{tables}/given.parquet")
+    spark.read.parquet(f"{tables}/given.parquet").union(late).write.parquet(f"{tables}/report_lines.parquet")
+    whole = spark_rows(refresh.refresh_sales_ledger(spark, tables, state_dir=_state()))
+    assert spark_rows(refresh.refresh(spark, tables, state)) == whole and len(loads) == 3
+    assert any("late" in str(row[1]) for row in whole)
+    assert ST.current_version(spark, f"{state}/layout_tables") is None
+
+
 def test_incremental_equals_full_rebuild(spark, sf001):
     full = spark_rows(refresh.refresh_sales_ledger(spark, sf001, state_dir=_state()))
     inc = refresh.incremental_sales_refresh(spark, sf001, state_dir=_state())
