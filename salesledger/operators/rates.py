@@ -124,12 +124,14 @@ def join_rates(
     return joined.drop("_m_layout", "_m_currency", "_m_day")
 
 
-def join_rate_sets(sales: DataFrame, rates: DataFrame, rate_rows_bound: int | None = None) -> DataFrame:
+def join_rate_sets(
+    sales: DataFrame, rates: DataFrame, rate_rows_bound: int | None = None, key_lines: DataFrame | None = None
+) -> DataFrame:
     """Attach ``rates``: the different effective rates of the quotes that a sale meets, NULL if it meets none.
 
     The same quotes and rates as in :func:`join_rates`, with one row for each sale.
     """
-    met = matched_rates(sale_keys(sales), rates).groupBy(
+    met = matched_rates(sale_keys(sales if key_lines is None else key_lines), rates).groupBy(
         F.col("layout").alias("_m_layout"), F.col("currency").alias("_m_currency"), F.col("rate_day").alias("_m_day")
     ).agg(distinct_rates().alias("rates"))
     if rate_rows_bound is None:

@@ -86,6 +86,7 @@ def consolidate(
     method: str = "carry",
     rate_bound: int | None = None,
     tasks: int | None = None,
+    key_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The euro sales table from typed archive lines of any set of layouts.
 
@@ -94,13 +95,14 @@ def consolidate(
     latest known rate on or before the sale date, one rate per line.
 
     Repeats are removed before the conversion, by the one large shuffle of
-    the plan: the keys for the rates and the rows to convert both read it. Several
+    the plan: the keys for the rates and the rows to convert both read it, unless
+    ``key_lines`` has the keys (layout, customer_currency, sale_date) more cheaply. Several
     quotes of a day can give a row the same amount; these are compared within
     the row, so the converted rows need no second search for repeats.
     """
     rows = sale_rows(typed, labelled, tasks=tasks)
     if method == "carry":
-        out = published_sales(R.join_rate_sets(rows, rates, rate_bound), F.explode(distinct_amounts()))
+        out = published_sales(R.join_rate_sets(rows, rates, rate_bound, key_lines), F.explode(distinct_amounts()))
     elif method == "as_of":
         converted = R.join_as_of(rows, rates, calendar_bound=rate_bound)
         out = published_sales(converted, C.eur_amount("units", "customer_price", "effective_rate"))

@@ -14,7 +14,7 @@ from salesledger.operators import backfill as B
 from salesledger.operators import rates as R
 from salesledger.operators import reports as RP
 from salesledger.operators import storage as ST
-from salesledger.plans.refresh import job_state, refresh
+from salesledger.plans.refresh import job_state, refresh_in_turn
 from salesledger.sources import tables as T
 
 AUDITED_RUNS = (dt.date(2016, 10, 1), dt.date(2016, 11, 1))
@@ -32,8 +32,7 @@ def layout_table_history(
 ) -> DataFrame:
     """Run the daily job once for each date, then list the table versions that it loaded and published."""
     state = job_state(spark, state_dir, "history")
-    for run_date in run_dates:
-        refresh(spark, tables_dir, state, run_date=run_date)
+    refresh_in_turn(spark, tables_dir, state, run_dates)
     return read_history(spark, state)
 
 
